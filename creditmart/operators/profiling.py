@@ -101,31 +101,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_column_cardinality(
     tables: Mapping[str, DataFrame], relative_error: float = 0.01
 ) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimate of every column, one scan per table.
+    """Exact row count and HyperLogLog++ distinct estimate of every column.
 
     ``relative_error`` is the estimator's standard error; at 0.01 an estimate off by 10% is a
-    ten-sigma event, and sketches are merged map-side so memory does not grow with the data.
+    ten-sigma event. Each table is turned into long ``(column, value)`` rows inside the scan's
+    stage and grouped by column, so every group holds one sketch of fixed size: map tasks merge
+    their rows into per-column sketches and only those sketches are shuffled.
     """
-    frames = []
-    for name, df in tables.items():
-        fields = df.schema.fields
-        sketch = df.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[
-                F.approx_count_distinct(F.col(f"`{field.name}`"), relative_error).alias(f"__d{i}")
-                for i, field in enumerate(fields)
-            ],
-        )
-        rows = [(F.lit(field.name), F.col(f"__d{i}")) for i, field in enumerate(fields)]
-        frames.append(
-            sketch.select(F.col("__rows"), _pairs(rows, ("column", "approx_distinct"))).select(
-                F.lit(name).alias("table"),
-                "pair.column",
-                F.col("__rows").alias("rows"),
-                "pair.approx_distinct",
-            )
+    frames = [
+        stack_values(
+            df.select(*[F.col(f"`{name}`").cast("string").alias(name) for name in df.columns]),
+            df.columns,
+        ).select(F.lit(name).alias("table"), "column", "value")
+        for name, df in tables.items()
+    ]
+    return (
+        _union_all(frames)
+        .groupBy("table", "column")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct("value", relative_error).alias("approx_distinct"),
         )
-    return _union_all(frames)
+    )
 
 
 def snapshot_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ sixth month on book, and a maturity cutoff of 2025-01-01 for the curves.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -423,3 +424,16 @@ def bronze_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_folder(spark, "bronze_csv_round_trip")
     write_table(read_source(spark, source_dir, S.ATTRIBUTES), path, fmt="csv")
     return read_feed(spark, path, S.ATTRIBUTE_COLUMNS, fmt="csv")
+
+
+# Reference SQL ---------------------------------------------------------------------------------------
+
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_queries() -> dict[str, str]:
+    """Plain SQL stating what each job returns, one ``<job>.sql`` file per job, where SQL can.
+
+    The SQL reads the raw feeds as tables named after them and is used to test the jobs.
+    """
+    return {path.stem: path.read_text() for path in sorted(SQL_FOLDER.glob("*.sql"))}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from creditmart.schemas import FEED_COLUMNS
 
 # CSV dialect for raw text: quotes are doubled inside quoted fields, values are never trimmed,
-# NULL is an unquoted empty field and empty text is a quoted empty field.
-CSV_OPTIONS = {
+# NULL is written as an unquoted empty field and empty text as a quoted empty field ("").
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -25,6 +25,14 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "multiLine": "true",
 }
+# Reading the same dialect. Spark turns any field equal to ``nullValue`` into NULL, quoted or not,
+# so ``nullValue`` must not be empty text: an unquoted empty field is handed over as the marker
+# (and becomes NULL) while a quoted empty field stays empty text. The marker is one NUL character,
+# so the only text that cannot survive a round trip is a value that is exactly that character.
+CSV_OPTIONS = {
+    **{key: value for key, value in CSV_WRITE_OPTIONS.items() if key != "emptyValue"},
+    "nullValue": "\u0000",
+}
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:

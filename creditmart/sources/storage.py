@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from creditmart.schemas import SNAPSHOT, struct_of
-from creditmart.sources.feeds import CSV_OPTIONS
+from creditmart.sources.feeds import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def _writer_options(fmt: str) -> dict[str, str]:
+    return dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
+
+
+def _reader_options(fmt: str) -> dict[str, str]:
     return dict(CSV_OPTIONS) if fmt == "csv" else {}
 
 
@@ -128,7 +132,7 @@ def read_snapshots(
     ``types`` gives the stored columns including ``snapshot_date``. The month filter is on the
     partition column, so only those month folders are listed and read.
     """
-    reader = spark.read.schema(struct_of(dict(types))).options(**_writer_options(fmt))
+    reader = spark.read.schema(struct_of(dict(types))).options(**_reader_options(fmt))
     df = reader.format(fmt).load(path).select(*types.keys())
     if months is not None:
         months = list(months)
@@ -141,7 +145,7 @@ def read_table(
     spark: SparkSession, path: str, types: Mapping[str, DataType], fmt: str = "parquet"
 ) -> DataFrame:
     """A whole table with an explicit schema, in the given column order."""
-    reader = spark.read.schema(struct_of(dict(types))).options(**_writer_options(fmt))
+    reader = spark.read.schema(struct_of(dict(types))).options(**_reader_options(fmt))
     return reader.format(fmt).load(path).select(*types.keys())
 
 
