@@ -35,7 +35,9 @@ from creditmart.sources.storage import read_snapshots, read_table, write_table
 from creditmart.sources.workspace import scratch_folder
 from creditmart.streaming import jobs as streams
 
-ONE_MONTH = dt.date(2024, 7, 1)
+# The month the per-month scheduler calls are run for, as a scheduler passes it.
+ONE_MONTH_TEXT = "2024-07-01"
+ONE_MONTH = as_date(ONE_MONTH_TEXT)
 
 
 def _months() -> list[dt.date]:
@@ -229,13 +231,16 @@ def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _landed_mart(spark, source_dir, "bronze_loans_one_month", S.LOANS, [ONE_MONTH])
+    mart = _mart(spark, "bronze_loans_one_month")
+    raw = read_source(spark, source_dir, S.LOANS)
+    layers.land_month(mart, S.LOANS, raw, ONE_MONTH_TEXT)
     return layers.read_bronze(spark, mart, S.LOANS, [ONE_MONTH])
 
 
 def bronze_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    name = "bronze_clickstream_one_month"
-    mart = _landed_mart(spark, source_dir, name, S.CLICKSTREAM, [ONE_MONTH])
+    mart = _mart(spark, "bronze_clickstream_one_month")
+    raw = read_source(spark, source_dir, S.CLICKSTREAM)
+    layers.land_month(mart, S.CLICKSTREAM, raw, ONE_MONTH_TEXT)
     return layers.read_bronze(spark, mart, S.CLICKSTREAM, [ONE_MONTH])
 
 

@@ -106,6 +106,15 @@ def land_dated_feed(
     )
 
 
+def land_month(mart: Mart, feed: str, raw: DataFrame, snapshot_date: str) -> DataFrame:
+    """The per-month call a scheduler makes: land one ``YYYY-MM-DD`` month of a dated feed.
+
+    The date is checked before anything is read; text that is not a valid ``YYYY-MM-DD`` date
+    raises ``ValueError``. Returns the month's row count.
+    """
+    return land_dated_feed(mart, feed, raw, [as_date(snapshot_date)])
+
+
 def land_customer_feed(mart: Mart, feed: str, raw: DataFrame) -> DataFrame:
     """Replace a whole customer table with the feed as received; returns its row count."""
     path = mart.path(BRONZE[feed])
