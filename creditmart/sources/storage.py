@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
@@ -111,15 +112,30 @@ def write_snapshots_replacing(
     written = Observation()
     observed = df.observe(written, F.collect_set(SNAPSHOT).alias("months"))
     write_snapshots(observed, path, fmt, rebalance=rebalance)
-    produced = {str(m) for m in written.get["months"]}
     candidates = [m.isoformat() for m in months]
     if had_input is not None:
         candidates = [m for m in candidates if m in had_input]
+    if not candidates:
+        return []
+    produced = observed_months(written)
     schema = StructType([f for f in df.schema.fields if f.name != SNAPSHOT])
     empty = [m for m in candidates if m not in produced]
     return clear_months(df.sparkSession, path, empty, schema, fmt)
 
 
+def observed_months(observation: Observation) -> set[str]:
+    """The month texts an observed write produced.
+
+    Spark reports no metrics at all when the optimizer proved the input empty and dropped the
+    observed plan; then no task ran and no month was produced.
+    """
+    try:
+        months = observation.get["months"]
+    except Py4JJavaError:
+        return set()
+    return {str(month) for month in months}
+
+
 def read_snapshots(
     spark: SparkSession,
     path: str,
