@@ -16,6 +16,11 @@ from creditmart.functions.parsing import as_column
 MAX_MISSED_MONTHS = 12 * 9000
 
 
+def months_on_book(installment_num: Column | str) -> Column:
+    """Loan age in months: the instalment index itself, not a difference of dates."""
+    return as_column(installment_num).cast("int")
+
+
 def installments_missed(overdue: Column | str, due: Column | str) -> Column:
     """Ceiling of overdue over due, dividing in double precision.
 

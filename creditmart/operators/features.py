@@ -83,6 +83,34 @@ def category_vocabulary(attributes: DataFrame, financials: DataFrame) -> DataFra
     return distinct.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("categories"))
 
 
+def fit_vocabulary(
+    attributes: DataFrame,
+    financials: DataFrame,
+    bases: Mapping[str, str] = S.BASE_CATEGORY,
+    limit: int = 1000,
+) -> dict[str, tuple[str, ...]]:
+    """Learn the indicator vocabulary from the data: each column's sorted observed categories,
+    its base category left out.
+
+    The vocabulary becomes output columns, so it must be small. Distinct counts are computed
+    first and a column with more than ``limit`` categories raises ``ValueError`` before any
+    category list is brought to the driver.
+    """
+    distinct = stack_categoricals(attributes, financials).distinct()
+    sizes = {row["column"]: row["n"] for row in distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    too_many = {column: n for column, n in sizes.items() if n > limit}
+    if too_many:
+        raise ValueError(f"too many categories to encode (limit {limit}): {too_many}")
+    found = {
+        row["column"]: row["categories"]
+        for row in distinct.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("categories")).collect()
+    }
+    return {
+        column: tuple(c for c in found.get(column, []) if c != bases.get(column))
+        for column in CATEGORICAL_SOURCES
+    }
+
+
 def unseen_categories(
     attributes: DataFrame,
     financials: DataFrame,

@@ -25,7 +25,12 @@ from creditmart.functions.cleaning import (
     sentinel_to_number,
     strip_to_number,
 )
-from creditmart.functions.delinquency import days_past_due, first_missed_date, installments_missed
+from creditmart.functions.delinquency import (
+    days_past_due,
+    first_missed_date,
+    installments_missed,
+    months_on_book,
+)
 from creditmart.functions.parsing import parse_date, parse_value
 from creditmart.operators.typing import cast_column_family, enforce_schema, fill_numeric
 
@@ -40,7 +45,7 @@ def clean_loans(bronze: DataFrame, types: Mapping[str, DataType] = S.LOAN_TYPES)
     typed = enforce_schema(bronze.select(*types.keys()), types)
     counted = typed.withColumns(
         {
-            "mob": F.col("installment_num").cast("int"),
+            "mob": months_on_book("installment_num"),
             "installments_missed": installments_missed("overdue_amt", "due_amt"),
         }
     )

@@ -180,10 +180,8 @@ def label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_store_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts per stored month and definition, read back from the written label store."""
     mart = _labelled_mart(spark, source_dir, "label_store_audit", _months())
-    stored = layers.read_labels(spark, mart)
-    return stored.groupBy("snapshot_date", "label_def").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("label").cast("bigint").alias("positives")
-    )
+    counts, _ = layers.audit_labels(spark, mart)
+    return counts
 
 
 def label_store_redefined(spark: SparkSession, source_dir: str) -> DataFrame:

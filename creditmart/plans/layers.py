@@ -206,6 +206,18 @@ def read_labels(
     return read_snapshots(spark, mart.path(LABEL_STORE), S.LABEL_TYPES, months)
 
 
+def audit_labels(
+    spark: SparkSession, mart: Mart, sample: int = 20
+) -> tuple[DataFrame, DataFrame]:
+    """The whole stored label store read back: rows and positives per month and definition,
+    and up to ``sample`` stored rows for a look."""
+    stored = read_labels(spark, mart)
+    counts = stored.groupBy(S.SNAPSHOT, "label_def").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").cast("bigint").alias("positives")
+    )
+    return counts, stored.limit(sample)
+
+
 def build_label_grid(
     spark: SparkSession,
     mart: Mart,

@@ -182,3 +182,17 @@ def test_month_calendar(spark):
     assert calendar.month_spine(spark, "2025-02-01", "2024-01-01").count() == 0
     with pytest.raises(ValueError):
         calendar.as_date("2024/07/01")
+
+
+def test_fitted_vocabulary_drops_bases_and_checks_size(spark, small_dir):
+    from creditmart.operators.features import fit_vocabulary
+    from creditmart.plans import catalog
+
+    attributes = catalog.typed_attributes(spark, small_dir)
+    financials = catalog.typed_financials(spark, small_dir)
+    fitted = fit_vocabulary(attributes, financials)
+    assert fitted["Credit_Mix"] == ("Bad", "Good", "Standard")
+    assert "Unemployed" not in fitted["Occupation"]
+    assert list(fitted["Occupation"]) == sorted(fitted["Occupation"])
+    with pytest.raises(ValueError):
+        fit_vocabulary(attributes, financials, limit=2)

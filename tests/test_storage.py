@@ -151,3 +151,13 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     back = read_feed(spark, path, S.ATTRIBUTE_COLUMNS, fmt="csv")
     assert back.columns == list(S.ATTRIBUTE_COLUMNS)
     assert sorted(back.collect()) == sorted(raw.collect())
+
+
+def test_audit_counts_and_sample(spark, mart):
+    raw = raw_ledger(spark, [ledger_row("L1", JAN, 6, overdue="100"), ledger_row("L2", JAN, 6)])
+    layers.land_dated_feed(mart, S.LOANS, raw, [JAN])
+    layers.build_silver_dated(spark, mart, S.LOANS, [JAN])
+    layers.build_label_store(spark, mart, [JAN])
+    counts, sample = layers.audit_labels(spark, mart, sample=1)
+    assert [tuple(r) for r in counts.collect()] == [(JAN, "30dpd_6mob", 2, 1)]
+    assert sample.count() == 1
