@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart import schemas as S
@@ -118,3 +118,56 @@ def dpd_bucket_counts(silver: DataFrame) -> DataFrame:
             F.sum(F.col("overdue_amt").cast("double")).alias("overdue"),
         )
     )
+
+
+def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
+    """How loans move between days-past-due buckets from one snapshot month to the next.
+
+    A loan's month is rated by its worst (largest) days past due, so repeated and restated ledger
+    rows count once; a month whose rows all have unknown days past due is ``unknown``. A loan with
+    no row in the next month rolls to ``absent`` (paid off, or the ledger ends). One row per
+    month, from-bucket and to-bucket: ``loans``, and ``share``, the fraction of that month's
+    from-bucket loans; the shares of a from-bucket sum to 1.
+
+    No join is needed: every ledger row is sent once as the "from" side of its own month and
+    once as the "to" side of the month before, and one grouped aggregation on (loan, month)
+    meets the two sides. Map-side partial aggregation collapses repeated rows and hot keys before
+    the shuffle, which carries only the loan key, a month, a side flag and the days past due.
+    """
+    rows = silver.filter(F.col("loan_id").isNotNull() & F.col("snapshot_date").isNotNull())
+    sides = rows.select(
+        "loan_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("snapshot_date").alias("month"), F.lit(True).alias("is_from"), F.col("dpd")),
+                F.struct(
+                    F.add_months("snapshot_date", -1).alias("month"), F.lit(False).alias("is_from"), F.col("dpd")
+                ),
+            )
+        ).alias("side"),
+    ).select("loan_id", "side.month", "side.is_from", "side.dpd")
+    per_loan = (
+        sides.groupBy("loan_id", "month")
+        .agg(
+            F.count(F.when(F.col("is_from"), 1)).alias("from_rows"),
+            F.max(F.when(F.col("is_from"), F.col("dpd"))).alias("from_dpd"),
+            F.count(F.when(~F.col("is_from"), 1)).alias("to_rows"),
+            F.max(F.when(~F.col("is_from"), F.col("dpd"))).alias("to_dpd"),
+        )
+        .filter(F.col("from_rows") > 0)
+    )
+    moves = per_loan.select(
+        F.col("month").alias("snapshot_date"),
+        dpd_bucket("from_dpd").alias("from_bucket"),
+        F.when(F.col("to_rows") == 0, F.lit("absent")).otherwise(dpd_bucket("to_dpd")).alias("to_bucket"),
+    )
+    counted = moves.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    # At most seven to-buckets per (month, from-bucket): each window partition is a handful of rows.
+    from_loans = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
+    return counted.select(
+        "snapshot_date",
+        "from_bucket",
+        "to_bucket",
+        "loans",
+        (F.col("loans").cast("double") / from_loans.cast("double")).alias("share"),
+    )

@@ -99,6 +99,11 @@ def dpd_bucket_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return curves.dpd_bucket_counts(typed_ledger(spark, source_dir))
 
 
+def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-to-month moves of loans between days-past-due buckets, from the raw ledger."""
+    return curves.delinquency_roll_rates(typed_ledger(spark, source_dir))
+
+
 def latest_snapshot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.latest_snapshot(typed_ledger(spark, source_dir), 5)
 
