@@ -147,14 +147,17 @@ def _landed_mart(spark: SparkSession, source_dir: str, name: str, feed: str, mon
 
 
 def silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _landed_mart(spark, source_dir, "silver_loans", S.LOANS, _months())
-    layers.build_silver_dated(spark, mart, S.LOANS, _months())
+    """The typed ledger months, landed and typed from the raw feed in one pass and stored."""
+    mart = _mart(spark, "silver_loans")
+    layers.type_dated_feed(mart, S.LOANS, read_source(spark, source_dir, S.LOANS), _months())
     return layers.read_silver(spark, mart, S.LOANS)
 
 
 def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _landed_mart(spark, source_dir, "silver_clickstream", S.CLICKSTREAM, _months())
-    layers.build_silver_dated(spark, mart, S.CLICKSTREAM, _months())
+    """The typed clickstream months, landed and typed from the raw feed in one pass and stored."""
+    mart = _mart(spark, "silver_clickstream")
+    raw = read_source(spark, source_dir, S.CLICKSTREAM)
+    layers.type_dated_feed(mart, S.CLICKSTREAM, raw, _months())
     return layers.read_silver(spark, mart, S.CLICKSTREAM)
 
 
@@ -177,29 +180,36 @@ def _labelled_mart(spark: SparkSession, source_dir: str, name: str, months) -> M
     return mart
 
 
+def _written_label_store(spark: SparkSession, source_dir: str, name: str) -> Mart:
+    """A mart whose label store holds the default labels of the whole month range, written
+    straight from the raw ledger (typed in the same pass)."""
+    mart = _mart(spark, name)
+    layers.write_labels(mart, typed_ledger(spark, source_dir), _months())
+    return mart
+
+
 def label_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _labelled_mart(spark, source_dir, "label_store", _months())
+    mart = _written_label_store(spark, source_dir, "label_store")
     return layers.read_labels(spark, mart)
 
 
 def label_store_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts per stored month and definition, read back from the written label store."""
-    mart = _labelled_mart(spark, source_dir, "label_store_audit", _months())
+    mart = _written_label_store(spark, source_dir, "label_store_audit")
     counts, _ = layers.audit_labels(spark, mart)
     return counts
 
 
 def label_store_redefined(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild a stored 30dpd_6mob label store as 60dpd_3mob over the same months."""
-    mart = _labelled_mart(spark, source_dir, "label_store_redefined", _months())
-    layers.build_label_store(spark, mart, _months(), dpd=60, mob=3)
+    mart = _written_label_store(spark, source_dir, "label_store_redefined")
+    layers.write_labels(mart, typed_ledger(spark, source_dir), _months(), dpd=60, mob=3)
     return layers.read_labels(spark, mart)
 
 
 def label_store_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _landed_mart(spark, source_dir, "label_store_grid", S.LOANS, _months())
-    layers.build_silver_dated(spark, mart, S.LOANS, _months())
-    return layers.build_label_grid(spark, mart, mart.path("gold_label_grid"), _months())
+    mart = _mart(spark, "label_store_grid")
+    return layers.build_label_grid(mart.path("gold_label_grid"), typed_ledger(spark, source_dir))
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:

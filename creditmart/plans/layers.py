@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -35,7 +35,6 @@ from creditmart.operators.silver import (
 )
 from creditmart.sources.feeds import read_feed
 from creditmart.sources.storage import (
-    month_path,
     optional_scan,
     path_exists,
     read_snapshots,
@@ -151,6 +150,16 @@ def build_silver_dated(
     return read_silver(spark, mart, feed, months)
 
 
+def type_dated_feed(
+    mart: Mart, feed: str, raw: DataFrame, months: Sequence[dt.date]
+) -> DataFrame:
+    """Land and type a dated feed in one pass: the typed months are written straight from the raw
+    feed by the landing rule, without storing the raw layer. Returns the stored typed months."""
+    typed = CLEANERS[feed](snapshot_filter(raw, months))
+    write_snapshots(typed, mart.path(SILVER[feed]))
+    return read_silver(raw.sparkSession, mart, feed, months)
+
+
 def build_silver_customer(spark: SparkSession, mart: Mart, feed: str) -> DataFrame | None:
     """Type a whole customer table; skipped (None) when it was never landed."""
     bronze = optional_scan(
@@ -185,21 +194,34 @@ def build_label_store(
     dpd: int = S.DEFAULT_DPD,
     mob: int = S.DEFAULT_MOB,
 ) -> DataFrame | None:
-    """Label the typed ledger months; skipped (None) when the typed ledger does not exist.
-
-    Each typed month in the run is replaced; a typed month with no row at ``mob`` is emptied, so a
-    new label definition never mixes with an old one. Months without typed input stay as stored.
-    """
-    silver_path = mart.path(SILVER[S.LOANS])
-    silver = optional_scan(spark, silver_path, S.SILVER_LOAN_TYPES, months)
+    """Label the stored typed ledger months; skipped (None) when the typed ledger does not exist."""
+    silver = optional_scan(spark, mart.path(SILVER[S.LOANS]), S.SILVER_LOAN_TYPES, months)
     if silver is None:
         return None
-    had_input = {m.isoformat() for m in months if path_exists(spark, month_path(silver_path, m))}
-    labels = label_loans(silver, dpd, mob)
-    write_snapshots_replacing(labels, mart.path(LABEL_STORE), months, had_input)
+    write_labels(mart, silver, months, dpd, mob)
     return read_labels(spark, mart, months)
 
 
+def write_labels(
+    mart: Mart,
+    typed: DataFrame,
+    months: Sequence[dt.date],
+    dpd: int = S.DEFAULT_DPD,
+    mob: int = S.DEFAULT_MOB,
+) -> list[str]:
+    """Replace the label store months of a typed ledger, stored or computed from the raw feed.
+
+    Each month of the run that has typed rows is replaced; one with no row at ``mob`` is emptied,
+    so a new label definition never mixes with an old one. Months without typed rows stay as
+    stored. Which months had typed rows is observed while the labels are written, in the same
+    pass. Returns the months emptied.
+    """
+    seen = Observation()
+    observed = typed.observe(seen, F.collect_set(S.SNAPSHOT).alias("months"))
+    labels = label_loans(observed, dpd, mob)
+    return write_snapshots_replacing(labels, mart.path(LABEL_STORE), months, had_input=seen)
+
+
 def read_labels(
     spark: SparkSession, mart: Mart, months: Sequence[dt.date] | None = None
 ) -> DataFrame:
@@ -219,17 +241,15 @@ def audit_labels(
 
 
 def build_label_grid(
-    spark: SparkSession,
-    mart: Mart,
     path: str,
-    months: Sequence[dt.date],
+    typed: DataFrame,
     dpds: Sequence[int] = (30, 60, 90),
     mobs: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
-    """Labels for a grid of definitions, partitioned by definition and month, from one scan."""
-    silver = read_silver(spark, mart, S.LOANS, months)
-    write_snapshots(label_grid(silver, dpds, mobs), path, partition_by=("label_def", S.SNAPSHOT))
-    stored = read_snapshots(spark, path, {**S.LABEL_TYPES}, None)
+    """Labels for a grid of definitions from one scan of a typed ledger, stored partitioned by
+    definition and month; returns what was stored."""
+    write_snapshots(label_grid(typed, dpds, mobs), path, partition_by=("label_def", S.SNAPSHOT))
+    stored = read_snapshots(typed.sparkSession, path, {**S.LABEL_TYPES}, None)
     return stored.select(*S.LABEL_TYPES)
 
 

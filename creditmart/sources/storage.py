@@ -98,21 +98,24 @@ def write_snapshots_replacing(
     df: DataFrame,
     path: str,
     months: Iterable[dt.date],
-    had_input: Collection[str] | None = None,
+    had_input: Collection[str] | Observation | None = None,
     fmt: str = "parquet",
     rebalance: bool = True,
 ) -> list[str]:
     """``write_snapshots``, then empty the run's months that produced no rows.
 
-    ``months`` is the run's month range. When ``had_input`` (ISO month texts) is given, only those
-    months are emptied; a month without input is a skipped month and stays as stored. The months
-    written are observed during the write itself, so no extra pass runs. Returns the months
-    emptied.
+    ``months`` is the run's month range. When ``had_input`` is given, only the months it names
+    are emptied; a month without input is a skipped month and stays as stored. It is either ISO
+    month texts or an ``Observation`` with a ``months`` set, attached to the input of ``df`` so
+    that it fills during this same write. The months written are observed during the write too,
+    so no extra pass runs. Returns the months emptied.
     """
     written = Observation()
     observed = df.observe(written, F.collect_set(SNAPSHOT).alias("months"))
     write_snapshots(observed, path, fmt, rebalance=rebalance)
     candidates = [m.isoformat() for m in months]
+    if isinstance(had_input, Observation):
+        had_input = observed_months(had_input)
     if had_input is not None:
         candidates = [m for m in candidates if m in had_input]
     if not candidates:
