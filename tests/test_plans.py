@@ -62,3 +62,24 @@ def test_all_jobs_stay_jvm_side(spark, small_dir):
     for name in ("feature_store", "category_vocabulary", "iqr_cap_fit", "ledger_key_conflicts", "vintage_bad_rate"):
         plan = plan_text(getattr(catalog, name)(spark, small_dir))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_grouped_reports_pre_aggregate_before_shuffling(spark, small_dir):
+    """A key holding a third of the rows must shrink to one row per map task before the shuffle:
+    every aggregation over raw or typed rows runs a partial step first."""
+    names = (
+        "key_uniqueness",
+        "snapshot_row_counts",
+        "ledger_key_conflicts",
+        "customer_key_conflicts",
+        "vintage_bad_rate",
+        "dpd_bucket_counts",
+        "delinquency_roll_rates",
+        "approx_column_cardinality",
+        "feature_join_fanout",
+    )
+    for name in names:
+        plan = plan_text(getattr(catalog, name)(spark, small_dir))
+        aggregates = [line for line in plan.splitlines() if line.startswith("Functions [")]
+        assert any("partial_" in line for line in aggregates), name
+        assert "collect_list" not in plan and "collect_set" not in plan, name
