@@ -161,3 +161,18 @@ def test_audit_counts_and_sample(spark, mart):
     counts, sample = layers.audit_labels(spark, mart, sample=1)
     assert [tuple(r) for r in counts.collect()] == [(JAN, "30dpd_6mob", 2, 1)]
     assert sample.count() == 1
+
+
+def test_row_counts_and_feeds_from_explicit_paths(spark, small_dir):
+    import os
+
+    from creditmart.operators.profiling import row_counts
+    from creditmart.sources.feeds import parquet_scan
+
+    paths = {feed: os.path.join(small_dir, f"{feed}.parquet") for feed in S.FEED_COLUMNS}
+    feeds = layers.raw_feeds(spark, paths)
+    ledger = feeds[S.LOANS]
+    assert ledger.columns == list(S.LOAN_COLUMNS)
+    assert ledger.count() == parquet_scan(spark, paths[S.LOANS]).count()
+    per_month = {r.snapshot_date: r.rows for r in row_counts(ledger, "snapshot_date").collect()}
+    assert sum(per_month.values()) == row_counts(ledger).first().rows
