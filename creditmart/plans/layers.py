@@ -92,14 +92,22 @@ def months_between(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
 
 
 def land_dated_feed(
-    mart: Mart, feed: str, raw: DataFrame, months: Sequence[dt.date]
+    mart: Mart,
+    feed: str,
+    raw: DataFrame,
+    months: Sequence[dt.date],
+    rebalance: bool = True,
 ) -> DataFrame:
     """Land the first-of-month snapshots of ``months``; returns per-month row counts.
 
     Months with no rows are not written, so an earlier landing of such a month stays in place.
+    With ``rebalance`` (the default) rows are shuffled by month before writing, which gives
+    evenly sized files even when late rows are scattered over the feed and one month is hot.
+    When the feed already arrives as one month per file, ``rebalance=False`` skips that shuffle
+    and each input task writes the month it holds.
     """
     path = mart.path(BRONZE[feed])
-    write_snapshots(snapshot_filter(raw, months), path, mart.bronze_format)
+    write_snapshots(snapshot_filter(raw, months), path, mart.bronze_format, rebalance=rebalance)
     return read_bronze(raw.sparkSession, mart, feed, months).groupBy(S.SNAPSHOT).agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -176,3 +176,9 @@ def test_row_counts_and_feeds_from_explicit_paths(spark, small_dir):
     assert ledger.count() == parquet_scan(spark, paths[S.LOANS]).count()
     per_month = {r.snapshot_date: r.rows for r in row_counts(ledger, "snapshot_date").collect()}
     assert sum(per_month.values()) == row_counts(ledger).first().rows
+
+
+def test_landing_without_rebalance_lands_the_same_rows(spark, mart):
+    raw = raw_ledger(spark, [ledger_row("L1", JAN, 5), ledger_row("L2", FEB, 6), ledger_row("L2", FEB, 6)])
+    layers.land_dated_feed(mart, S.LOANS, raw, [JAN, FEB], rebalance=False)
+    assert contents(layers.read_bronze(spark, mart, S.LOANS)) == contents(raw)
