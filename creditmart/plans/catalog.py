@@ -53,10 +53,12 @@ def typed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer attributes typed and cleaned by the layer rules, built lazily from the raw feed."""
     return clean_attributes(read_source(spark, source_dir, S.ATTRIBUTES))
 
 
 def typed_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer financials typed, repaired and capped by the layer rules, built lazily from the raw feed."""
     return clean_financials(read_source(spark, source_dir, S.FINANCIALS))
 
 
@@ -75,26 +77,32 @@ def loan_labels_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of matured-loan ledger rows 30+ days past due, per month on book, in month order."""
     return curves.bad_rate_curve(typed_ledger(spark, source_dir))
 
 
 def vintage_bad_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad-rate curve per start-month cohort: rows and share 30+ days past due per month on book."""
     return curves.vintage_bad_rate(typed_ledger(spark, source_dir))
 
 
 def bad_rate_by_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matured-loan bad-rate curves for thresholds of 1, 30, 60 and 90 days past due, from one aggregation."""
     return curves.bad_rate_by_threshold(typed_ledger(spark, source_dir))
 
 
 def final_installment_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matured loans' ledger rows at instalment 10, good and bad alike, with their 30-day flag."""
     return curves.final_installment_view(typed_ledger(spark, source_dir))
 
 
 def overdue_unlabelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixth-month label rows that carry overdue money yet are labelled good, with the reason."""
     return labels.overdue_unlabelled(typed_ledger(spark, source_dir))
 
 
 def dpd_bucket_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows and overdue money per snapshot month and days-past-due bucket."""
     return curves.dpd_bucket_counts(typed_ledger(spark, source_dir))
 
 
@@ -104,6 +112,7 @@ def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_snapshot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five typed ledger rows of the newest snapshot month."""
     return profiling.latest_snapshot(typed_ledger(spark, source_dir), 5)
 
 
@@ -111,12 +120,14 @@ def latest_snapshot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the ledger's first-of-month snapshots of the default range in the raw layer, text unchanged."""
     mart = _mart(spark, "bronze_loans")
     layers.land_dated_feed(mart, S.LOANS, read_source(spark, source_dir, S.LOANS), _months())
     return layers.read_bronze(spark, mart, S.LOANS)
 
 
 def bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the clickstream's first-of-month snapshots of the default range, text unchanged."""
     mart = _mart(spark, "bronze_clickstream")
     raw = read_source(spark, source_dir, S.CLICKSTREAM)
     layers.land_dated_feed(mart, S.CLICKSTREAM, raw, _months())
@@ -124,12 +135,14 @@ def bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the whole attributes feed in the raw layer, text unchanged, replacing the table."""
     mart = _mart(spark, "bronze_attributes")
     layers.land_customer_feed(mart, S.ATTRIBUTES, read_source(spark, source_dir, S.ATTRIBUTES))
     return layers.read_bronze(spark, mart, S.ATTRIBUTES)
 
 
 def bronze_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the whole financials feed in the raw layer, text unchanged, replacing the table."""
     mart = _mart(spark, "bronze_financials")
     layers.land_customer_feed(mart, S.FINANCIALS, read_source(spark, source_dir, S.FINANCIALS))
     return layers.read_bronze(spark, mart, S.FINANCIALS)
@@ -161,12 +174,14 @@ def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the attributes feed, then write the cleaned typed table from the landed rows."""
     mart = _landed_mart(spark, source_dir, "silver_attributes", S.ATTRIBUTES, None)
     layers.build_silver_customer(spark, mart, S.ATTRIBUTES)
     return layers.read_silver(spark, mart, S.ATTRIBUTES)
 
 
 def silver_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the financials feed, then write the repaired typed table from the landed rows."""
     mart = _landed_mart(spark, source_dir, "silver_financials", S.FINANCIALS, None)
     layers.build_silver_customer(spark, mart, S.FINANCIALS)
     return layers.read_silver(spark, mart, S.FINANCIALS)
@@ -188,6 +203,7 @@ def _written_label_store(spark: SparkSession, source_dir: str, name: str) -> Mar
 
 
 def label_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the 30-day, sixth-month label store for the default month range and read it back."""
     mart = _written_label_store(spark, source_dir, "label_store")
     return layers.read_labels(spark, mart)
 
@@ -207,11 +223,13 @@ def label_store_redefined(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_store_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels for nine definitions (30, 60, 90 days at months on book 3, 6, 12) from one ledger scan."""
     mart = _mart(spark, "label_store_grid")
     return layers.build_label_grid(mart.path("gold_label_grid"), typed_ledger(spark, source_dir))
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land and type both customer feeds, then write the one-hot-encoded feature store and read it back."""
     mart = _mart(spark, "feature_store")
     for feed in S.CUSTOMER_FEEDS:
         layers.land_customer_feed(mart, feed, read_source(spark, source_dir, feed))
@@ -234,6 +252,7 @@ def feature_store_schema_check(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all ten layer tables from the four feeds for the default range; rows held per table."""
     mart = _mart(spark, "backfill")
     sources = read_sources(spark, source_dir, list(S.FEED_COLUMNS))
     return layers.backfill(spark, sources, mart)
@@ -243,6 +262,7 @@ def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduler's monthly call: land the ledger month 2024-07-01 and return what it holds."""
     mart = _mart(spark, "bronze_loans_one_month")
     raw = read_source(spark, source_dir, S.LOANS)
     layers.land_month(mart, S.LOANS, raw, ONE_MONTH_TEXT)
@@ -250,6 +270,7 @@ def bronze_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduler's monthly call: land the clickstream month 2024-07-01 and return what it holds."""
     mart = _mart(spark, "bronze_clickstream_one_month")
     raw = read_source(spark, source_dir, S.CLICKSTREAM)
     layers.land_month(mart, S.CLICKSTREAM, raw, ONE_MONTH_TEXT)
@@ -257,12 +278,14 @@ def bronze_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def silver_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land and type the ledger month 2024-07-01 through the stored layers; nothing when it was not landed."""
     mart = _landed_mart(spark, source_dir, "silver_loans_one_month", S.LOANS, [ONE_MONTH])
     built = layers.build_silver_dated(spark, mart, S.LOANS, [ONE_MONTH])
     return built if built is not None else layers.read_silver(spark, mart, S.LOANS, [])
 
 
 def silver_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land and type the clickstream month 2024-07-01 through the stored layers; nothing when not landed."""
     name = "silver_clickstream_one_month"
     mart = _landed_mart(spark, source_dir, name, S.CLICKSTREAM, [ONE_MONTH])
     built = layers.build_silver_dated(spark, mart, S.CLICKSTREAM, [ONE_MONTH])
@@ -270,6 +293,7 @@ def silver_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def label_store_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label the stored typed ledger month 2024-07-01, replacing or emptying that month only."""
     mart = _labelled_mart(spark, source_dir, "label_store_one_month", [ONE_MONTH])
     return layers.read_labels(spark, mart, [ONE_MONTH])
 
@@ -289,12 +313,14 @@ def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_bronze_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the ledger as a stream into month datasets, exactly once, and return the landed rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_bronze_loans")
     streams.start_landing(_ledger_stream(spark, source_dir), _months(), sink, checkpoint).awaitTermination()
     return read_snapshots(spark, sink, layers.bronze_types(S.LOANS))
 
 
 def streaming_bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the clickstream as a stream into month datasets, exactly once, and return the landed rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_bronze_clickstream")
     raw = streams.read_feed_stream(
         spark, source_dir, S.CLICKSTREAM_COLUMNS, file_pattern=f"{S.CLICKSTREAM}.parquet"
@@ -304,6 +330,7 @@ def streaming_bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def streaming_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type the ledger as a stream into month datasets, exactly once, and return the typed rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_silver_loans")
     raw = _ledger_stream(spark, source_dir)
     streams.start_typed_ledger(raw, _months(), sink, checkpoint).awaitTermination()
@@ -311,6 +338,7 @@ def streaming_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the 30-day, sixth-month label store from a ledger stream and return the stored labels."""
     sink, checkpoint = _stream_paths(spark, "streaming_label_store")
     raw = _ledger_stream(spark, source_dir)
     streams.start_label_store(raw, _months(), sink, checkpoint).awaitTermination()
@@ -318,6 +346,7 @@ def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the matured-loan bad-rate curve current from a ledger stream; the curve after all input."""
     sink, checkpoint = _stream_paths(spark, "streaming_bad_rate_curve")
     raw = _ledger_stream(spark, source_dir)
     streams.start_bad_rate_curve(raw, _months(), sink, checkpoint).awaitTermination()
@@ -328,6 +357,7 @@ def streaming_bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep ledger rows per parsed snapshot date current from a stream; counts after all input."""
     sink, checkpoint = _stream_paths(spark, "streaming_snapshot_row_counts")
     raw = _ledger_stream(spark, source_dir)
     streams.start_arrival_counts(raw, sink, checkpoint).awaitTermination()
@@ -342,51 +372,63 @@ def _all_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows per feed and parsed snapshot date; NULL and unparseable dates form one group."""
     return profiling.snapshot_row_counts(_all_feeds(spark, source_dir))
 
 
 def key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether Customer_ID has no repeated text in each raw feed, NULL counted as a value."""
     return profiling.key_uniqueness(_all_feeds(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw column's position, type and non-NULL count, with each feed's row count."""
     return profiling.column_profile(_all_feeds(spark, source_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact row count and sketched distinct count of every raw column."""
     return profiling.approx_column_cardinality(_all_feeds(spark, source_dir))
 
 
 def ingest_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger and clickstream rows that landing drops, by reason."""
     dated = read_sources(spark, source_dir, list(S.DATED_FEEDS))
     return profiling.ingest_drop_report(dated, as_date(S.DEFAULT_START), as_date(S.DEFAULT_END))
 
 
 def ledger_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan snapshots stored more than once, telling exact repeats from conflicting restatements."""
     return profiling.ledger_key_conflicts(read_source(spark, source_dir, S.LOANS))
 
 
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with more than one row in the attributes or financials feed."""
     return profiling.customer_key_conflicts(read_sources(spark, source_dir, list(S.CUSTOMER_FEEDS)))
 
 
 def payment_behaviour_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw payment-behaviour texts of the financials feed, NULL included."""
     return profiling.distinct_values(read_source(spark, source_dir, S.FINANCIALS), "Payment_Behaviour")
 
 
 def quality_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts behind the attribute quality flags: impossible ages, missing ages, malformed ids."""
     return profiling.quality_flag_summary(typed_attributes(spark, source_dir))
 
 
 def iqr_cap_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refit the five outlier caps from exact quartiles of the parsed, uncapped values."""
     return profiling.iqr_cap_fit(parsed_capped_counts(spark, source_dir), list(S.CAPS))
 
 
 def iqr_cap_fit_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refit the five outlier caps from sketched quartiles, at a fixed memory cost."""
     return profiling.iqr_cap_fit_approx(parsed_capped_counts(spark, source_dir), list(S.CAPS))
 
 
 def cap_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many parsed values each clamp or cap raises or lowers, and how many are NULL."""
     return profiling.cap_impact_report(parsed_capped_counts(spark, source_dir))
 
 
@@ -394,24 +436,28 @@ def cap_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted observed categories of each categorical feature column after cleaning."""
     return features.category_vocabulary(
         typed_attributes(spark, source_dir), typed_financials(spark, source_dir)
     )
 
 
 def unseen_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed categories the fixed vocabulary does not list, which encode like the base."""
     return features.unseen_categories(
         typed_attributes(spark, source_dir), typed_financials(spark, source_dir)
     )
 
 
 def feature_join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers in attributes only, financials only, or both."""
     return features.feature_join_coverage(
         typed_attributes(spark, source_dir), typed_financials(spark, source_dir)
     )
 
 
 def feature_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose repeated rows multiply in the feature join, with the row counts."""
     return features.feature_join_fanout(
         typed_attributes(spark, source_dir), typed_financials(spark, source_dir)
     )
@@ -421,18 +467,22 @@ def feature_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attributes_trial_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exploratory attribute rules: integer age, malformed ids as Unknown, unemployed named."""
     return exploration.trial_clean_attributes(read_source(spark, source_dir, S.ATTRIBUTES))
 
 
 def financials_trial_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exploratory financial rules: loan count ignoring blank text, lenient credit-history months."""
     return exploration.trial_clean_financials(read_source(spark, source_dir, S.FINANCIALS))
 
 
 def credit_history_parser_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit-history texts on which the layer parser and the lenient parser disagree."""
     return exploration.credit_history_parser_diff(read_source(spark, source_dir, S.FINANCIALS))
 
 
 def loan_count_parser_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan-type lists where the layer count, the trimmed count and the claimed count disagree."""
     return exploration.loan_count_parser_diff(read_source(spark, source_dir, S.FINANCIALS))
 
 
