@@ -81,7 +81,8 @@ def duration_months_lenient(value: Column | str) -> Column:
     Each part must be an integer with optional sign and surrounding spaces, else the result is
     NULL. So ``10 Years`` gives 120, ``5 Months`` gives 60, ``7`` gives 84, ``NA`` gives NULL.
     """
-    text = F.replace(F.replace(as_column(value), F.lit(" Years"), F.lit("")), F.lit(" Months"), F.lit(""))
+    without_years = F.replace(as_column(value), F.lit(" Years"), F.lit(""))
+    text = F.replace(without_years, F.lit(" Months"), F.lit(""))
     parts = F.split(text, " and ", -1)
     years = _padded_integer(F.get(parts, 0))
     months = F.when(F.size(parts) == 1, F.lit(0)).otherwise(_padded_integer(F.get(parts, 1)))

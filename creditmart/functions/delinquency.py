@@ -41,7 +41,9 @@ def first_missed_date(snapshot: Column | str, missed: Column | str) -> Column:
     return F.when(in_range, F.add_months(as_column(snapshot), -count))
 
 
-def days_past_due(snapshot: Column | str, first_missed: Column | str, overdue: Column | str) -> Column:
+def days_past_due(
+    snapshot: Column | str, first_missed: Column | str, overdue: Column | str
+) -> Column:
     """Calendar days from the first missed date to the snapshot when anything is overdue, else 0.
 
     Calendar days make one missed instalment 28 or 29 days on 1 March. With an overdue amount but

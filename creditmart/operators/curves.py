@@ -135,17 +135,13 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
     the shuffle, which carries only the loan key, a month, a side flag and the days past due.
     """
     rows = silver.filter(F.col("loan_id").isNotNull() & F.col("snapshot_date").isNotNull())
-    sides = rows.select(
-        "loan_id",
-        F.explode(
-            F.array(
-                F.struct(F.col("snapshot_date").alias("month"), F.lit(True).alias("is_from"), F.col("dpd")),
-                F.struct(
-                    F.add_months("snapshot_date", -1).alias("month"), F.lit(False).alias("is_from"), F.col("dpd")
-                ),
-            )
-        ).alias("side"),
-    ).select("loan_id", "side.month", "side.is_from", "side.dpd")
+    def side(month: Column, is_from: bool) -> Column:
+        return F.struct(month.alias("month"), F.lit(is_from).alias("is_from"), F.col("dpd"))
+
+    both = F.array(side(F.col("snapshot_date"), True), side(F.add_months("snapshot_date", -1), False))
+    sides = rows.select("loan_id", F.explode(both).alias("side")).select(
+        "loan_id", "side.month", "side.is_from", "side.dpd"
+    )
     per_loan = (
         sides.groupBy("loan_id", "month")
         .agg(
@@ -159,9 +155,13 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
     moves = per_loan.select(
         F.col("month").alias("snapshot_date"),
         dpd_bucket("from_dpd").alias("from_bucket"),
-        F.when(F.col("to_rows") == 0, F.lit("absent")).otherwise(dpd_bucket("to_dpd")).alias("to_bucket"),
+        F.when(F.col("to_rows") == 0, F.lit("absent"))
+        .otherwise(dpd_bucket("to_dpd"))
+        .alias("to_bucket"),
+    )
+    counted = moves.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("loans")
     )
-    counted = moves.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     # At most seven to-buckets per (month, from-bucket): each window partition is a handful of rows.
     from_loans = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
     return counted.select(

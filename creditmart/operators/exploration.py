@@ -24,7 +24,7 @@ from creditmart.functions.parsing import parse_integer
 
 
 def trial_clean_attributes(bronze: DataFrame) -> DataFrame:
-    """Age as a plain integer after deleting underscores; malformed or missing ids become Unknown."""
+    """Age as a plain integer after deleting underscores; malformed or missing ids are Unknown."""
     return bronze.select(
         "Customer_ID",
         parse_integer(F.translate(F.col("Age"), "_", "")).alias("Age"),

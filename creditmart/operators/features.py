@@ -97,14 +97,13 @@ def fit_vocabulary(
     category list is brought to the driver.
     """
     distinct = stack_categoricals(attributes, financials).distinct()
-    sizes = {row["column"]: row["n"] for row in distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+    sizes = {row["column"]: row["n"] for row in counts.collect()}
     too_many = {column: n for column, n in sizes.items() if n > limit}
     if too_many:
         raise ValueError(f"too many categories to encode (limit {limit}): {too_many}")
-    found = {
-        row["column"]: row["categories"]
-        for row in distinct.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("categories")).collect()
-    }
+    lists = distinct.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("categories"))
+    found = {row["column"]: row["categories"] for row in lists.collect()}
     return {
         column: tuple(c for c in found.get(column, []) if c != bases.get(column))
         for column in CATEGORICAL_SOURCES

@@ -29,7 +29,9 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def _pairs(columns: list[tuple[Column, ...]], names: tuple[str, ...]) -> Column:
     """Explode a list of same-shaped tuples of Columns into rows with the given field names."""
     return F.explode(
-        F.array(*[F.struct(*[value.alias(name) for value, name in zip(row, names)]) for row in columns])
+        F.array(
+            *[F.struct(*[value.alias(name) for value, name in zip(row, names)]) for row in columns]
+        )
     ).alias("pair")
 
 
