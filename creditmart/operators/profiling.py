@@ -101,30 +101,38 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_column_cardinality(
-    tables: Mapping[str, DataFrame], relative_error: float = 0.01
+    tables: Mapping[str, DataFrame], lg_config_k: int = 14
 ) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimate of every column.
+    """Exact row count and sketched distinct count of every column, one scan per table.
 
-    ``relative_error`` is the estimator's standard error; at 0.01 an estimate off by 10% is a
-    ten-sigma event. Each table is turned into long ``(column, value)`` rows inside the scan's
-    stage and grouped by column, so every group holds one sketch of fixed size: map tasks merge
-    their rows into per-column sketches and only those sketches are shuffled.
+    Each column gets a HyperLogLog sketch (Apache DataSketches) of ``2**lg_config_k`` buckets.
+    At the default of 14 the relative standard error is about 0.8%, so an estimate off by 10% is
+    a more than ten-sigma event. A sketch is one fixed-size value of at most a few kilobytes,
+    merged map-side, so memory and shuffle do not grow with the rows and a wide table is still
+    one aggregation. Values are compared as exact text; NULL is not counted.
     """
-    frames = [
-        stack_values(
-            df.select(*[F.col(f"`{name}`").cast("string").alias(name) for name in df.columns]),
-            df.columns,
-        ).select(F.lit(name).alias("table"), "column", "value")
-        for name, df in tables.items()
-    ]
-    return (
-        _union_all(frames)
-        .groupBy("table", "column")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("value", relative_error).alias("approx_distinct"),
+    frames = []
+    for name, df in tables.items():
+        columns = df.columns
+        sketched = df.agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[
+                F.hll_sketch_estimate(
+                    F.hll_sketch_agg(F.col(f"`{column}`").cast("string"), lg_config_k)
+                ).alias(f"__d{i}")
+                for i, column in enumerate(columns)
+            ],
         )
-    )
+        rows = [(F.lit(column), F.col(f"__d{i}")) for i, column in enumerate(columns)]
+        frames.append(
+            sketched.select(F.col("__rows"), _pairs(rows, ("column", "approx_distinct"))).select(
+                F.lit(name).alias("table"),
+                "pair.column",
+                F.col("__rows").alias("rows"),
+                "pair.approx_distinct",
+            )
+        )
+    return _union_all(frames)
 
 
 def snapshot_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
