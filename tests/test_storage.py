@@ -182,3 +182,19 @@ def test_landing_without_rebalance_lands_the_same_rows(spark, mart):
     raw = raw_ledger(spark, [ledger_row("L1", JAN, 5), ledger_row("L2", FEB, 6), ledger_row("L2", FEB, 6)])
     layers.land_dated_feed(mart, S.LOANS, raw, [JAN, FEB], rebalance=False)
     assert contents(layers.read_bronze(spark, mart, S.LOANS)) == contents(raw)
+
+
+def test_csv_raw_layer_gives_the_same_mart(spark, small_dir):
+    from creditmart.sources.feeds import read_sources
+
+    sources = read_sources(spark, small_dir, list(S.FEED_COLUMNS))
+    as_parquet = layers.Mart(tempfile.mkdtemp(prefix="creditmart-parquet-"))
+    as_csv = layers.Mart(tempfile.mkdtemp(prefix="creditmart-csv-"), bronze_format="csv")
+    counts_parquet = {r.table: r.rows for r in layers.backfill(spark, sources, as_parquet).collect()}
+    counts_csv = {r.table: r.rows for r in layers.backfill(spark, sources, as_csv).collect()}
+    assert counts_csv == counts_parquet
+    for feed in S.FEED_COLUMNS:
+        assert contents(layers.read_bronze(spark, as_csv, feed)) == contents(
+            layers.read_bronze(spark, as_parquet, feed)
+        ), feed
+    assert contents(layers.read_features(spark, as_csv)) == contents(layers.read_features(spark, as_parquet))
