@@ -58,7 +58,8 @@ def typed_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_financials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer financials typed, repaired and capped by the layer rules, built lazily from the raw feed."""
+    """Customer financials typed, repaired and capped by the layer rules, built lazily from the raw
+    feed."""
     return clean_financials(read_source(spark, source_dir, S.FINANCIALS))
 
 
@@ -87,7 +88,8 @@ def vintage_bad_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bad_rate_by_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Matured-loan bad-rate curves for thresholds of 1, 30, 60 and 90 days past due, from one aggregation."""
+    """Matured-loan bad-rate curves for thresholds of 1, 30, 60 and 90 days past due, from one
+    aggregation."""
     return curves.bad_rate_by_threshold(typed_ledger(spark, source_dir))
 
 
@@ -120,7 +122,8 @@ def latest_snapshot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the ledger's first-of-month snapshots of the default range in the raw layer, text unchanged."""
+    """Land the ledger's first-of-month snapshots of the default range in the raw layer, text
+    unchanged."""
     mart = _mart(spark, "bronze_loans")
     layers.land_dated_feed(mart, S.LOANS, read_source(spark, source_dir, S.LOANS), _months())
     return layers.read_bronze(spark, mart, S.LOANS)
@@ -223,13 +226,15 @@ def label_store_redefined(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_store_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Labels for nine definitions (30, 60, 90 days at months on book 3, 6, 12) from one ledger scan."""
+    """Labels for nine definitions (30, 60, 90 days at months on book 3, 6, 12) from one ledger
+    scan."""
     mart = _mart(spark, "label_store_grid")
     return layers.build_label_grid(mart.path("gold_label_grid"), typed_ledger(spark, source_dir))
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land and type both customer feeds, then write the one-hot-encoded feature store and read it back."""
+    """Land and type both customer feeds, then write the one-hot-encoded feature store and read it
+    back."""
     mart = _mart(spark, "feature_store")
     for feed in S.CUSTOMER_FEEDS:
         layers.land_customer_feed(mart, feed, read_source(spark, source_dir, feed))
@@ -258,7 +263,7 @@ def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.backfill(spark, sources, mart)
 
 
-# Scheduler's monthly calls -------------------------------------------------------------------------
+# Scheduler's monthly calls ------------------------------------------------------------------------
 
 
 def bronze_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,7 +275,8 @@ def bronze_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduler's monthly call: land the clickstream month 2024-07-01 and return what it holds."""
+    """The scheduler's monthly call: land the clickstream month 2024-07-01 and return what it
+    holds."""
     mart = _mart(spark, "bronze_clickstream_one_month")
     raw = read_source(spark, source_dir, S.CLICKSTREAM)
     layers.land_month(mart, S.CLICKSTREAM, raw, ONE_MONTH_TEXT)
@@ -278,14 +284,16 @@ def bronze_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def silver_loans_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land and type the ledger month 2024-07-01 through the stored layers; nothing when it was not landed."""
+    """Land and type the ledger month 2024-07-01 through the stored layers; nothing when it was not
+    landed."""
     mart = _landed_mart(spark, source_dir, "silver_loans_one_month", S.LOANS, [ONE_MONTH])
     built = layers.build_silver_dated(spark, mart, S.LOANS, [ONE_MONTH])
     return built if built is not None else layers.read_silver(spark, mart, S.LOANS, [])
 
 
 def silver_clickstream_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land and type the clickstream month 2024-07-01 through the stored layers; nothing when not landed."""
+    """Land and type the clickstream month 2024-07-01 through the stored layers; nothing when not
+    landed."""
     name = "silver_clickstream_one_month"
     mart = _landed_mart(spark, source_dir, name, S.CLICKSTREAM, [ONE_MONTH])
     built = layers.build_silver_dated(spark, mart, S.CLICKSTREAM, [ONE_MONTH])
@@ -298,7 +306,7 @@ def label_store_one_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.read_labels(spark, mart, [ONE_MONTH])
 
 
-# Streaming -----------------------------------------------------------------------------------------
+# Streaming ----------------------------------------------------------------------------------------
 
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -315,12 +323,14 @@ def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_bronze_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the ledger as a stream into month datasets, exactly once, and return the landed rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_bronze_loans")
-    streams.start_landing(_ledger_stream(spark, source_dir), _months(), sink, checkpoint).awaitTermination()
+    stream = _ledger_stream(spark, source_dir)
+    streams.start_landing(stream, _months(), sink, checkpoint).awaitTermination()
     return read_snapshots(spark, sink, layers.bronze_types(S.LOANS))
 
 
 def streaming_bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the clickstream as a stream into month datasets, exactly once, and return the landed rows."""
+    """Land the clickstream as a stream into month datasets, exactly once, and return the landed
+    rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_bronze_clickstream")
     raw = streams.read_feed_stream(
         spark, source_dir, S.CLICKSTREAM_COLUMNS, file_pattern=f"{S.CLICKSTREAM}.parquet"
@@ -338,7 +348,8 @@ def streaming_silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Maintain the 30-day, sixth-month label store from a ledger stream and return the stored labels."""
+    """Maintain the 30-day, sixth-month label store from a ledger stream and return the stored
+    labels."""
     sink, checkpoint = _stream_paths(spark, "streaming_label_store")
     raw = _ledger_stream(spark, source_dir)
     streams.start_label_store(raw, _months(), sink, checkpoint).awaitTermination()
@@ -346,7 +357,8 @@ def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the matured-loan bad-rate curve current from a ledger stream; the curve after all input."""
+    """Keep the matured-loan bad-rate curve current from a ledger stream; the curve after all
+    input."""
     sink, checkpoint = _stream_paths(spark, "streaming_bad_rate_curve")
     raw = _ledger_stream(spark, source_dir)
     streams.start_bad_rate_curve(raw, _months(), sink, checkpoint).awaitTermination()
@@ -364,7 +376,7 @@ def streaming_snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataF
     return read_table(spark, sink, {"snapshot_date": S.DATE, "rows": S.LONG})
 
 
-# Profiling and quality ------------------------------------------------------------------------------
+# Profiling and quality ----------------------------------------------------------------------------
 
 
 def _all_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -409,7 +421,8 @@ def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_behaviour_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct raw payment-behaviour texts of the financials feed, NULL included."""
-    return profiling.distinct_values(read_source(spark, source_dir, S.FINANCIALS), "Payment_Behaviour")
+    financials = read_source(spark, source_dir, S.FINANCIALS)
+    return profiling.distinct_values(financials, "Payment_Behaviour")
 
 
 def quality_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,7 +445,7 @@ def cap_impact_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.cap_impact_report(parsed_capped_counts(spark, source_dir))
 
 
-# Feature-store checks --------------------------------------------------------------------------------
+# Feature-store checks -----------------------------------------------------------------------------
 
 
 def category_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -463,7 +476,7 @@ def feature_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Exploratory cleaning --------------------------------------------------------------------------------
+# Exploratory cleaning -----------------------------------------------------------------------------
 
 
 def attributes_trial_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,7 +485,8 @@ def attributes_trial_cleaning(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def financials_trial_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exploratory financial rules: loan count ignoring blank text, lenient credit-history months."""
+    """The exploratory financial rules: loan count ignoring blank text, lenient credit-history
+    months."""
     return exploration.trial_clean_financials(read_source(spark, source_dir, S.FINANCIALS))
 
 
@@ -493,7 +507,7 @@ def bronze_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, path, S.ATTRIBUTE_COLUMNS, fmt="csv")
 
 
-# Reference SQL ---------------------------------------------------------------------------------------
+# Reference SQL ------------------------------------------------------------------------------------
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 

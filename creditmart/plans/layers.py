@@ -282,9 +282,10 @@ def table_row_counts(spark: SparkSession, mart: Mart) -> DataFrame:
     for table in ALL_TABLES:
         if path_exists(spark, mart.path(table)):
             stored = _read_any(spark, mart, table)
-            frames.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows"))
+            counted = stored.agg(F.count(F.lit(1)).alias("rows"))
         else:
-            frames.append(spark.range(1).select(F.lit(table).alias("table"), F.lit(0).cast("bigint").alias("rows")))
+            counted = spark.range(1).select(F.lit(0).cast("bigint").alias("rows"))
+        frames.append(counted.select(F.lit(table).alias("table"), "rows"))
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
@@ -333,6 +334,8 @@ def backfill(
     return table_row_counts(spark, mart)
 
 
-def raw_feeds(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
+def raw_feeds(
+    spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet"
+) -> dict[str, DataFrame]:
     """All-text DataFrames of the feeds at the given paths."""
     return {feed: read_feed(spark, path, S.FEED_COLUMNS[feed], fmt) for feed, path in paths.items()}
