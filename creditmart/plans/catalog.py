@@ -507,12 +507,12 @@ def bronze_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, path, S.ATTRIBUTE_COLUMNS, fmt="csv")
 
 
-# Reference SQL ------------------------------------------------------------------------------------
+# SQL of each job's result ----------------------------------------------------------------------
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def reference_queries() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Plain SQL stating what each job returns, one ``<job>.sql`` file per job, where SQL can.
 
     The SQL reads the raw feeds as tables named after them and is used to test the jobs.
