@@ -73,6 +73,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def stored_months(spark: SparkSession, path: str, column: str = SNAPSHOT) -> list[str]:
+    """The month values of a partitioned table's ``<column>=<value>`` folders, in order.
+
+    One directory listing of the table's top level; names starting with ``_`` or ``.`` (commit
+    markers, staging folders) are ignored. An absent table has no months.
+    """
+    if not path_exists(spark, path):
+        return []
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+    return sorted(name[len(prefix):] for name in names if name.startswith(prefix))
+
+
+def newest_month_rows(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, DataType],
+    n: int = 5,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Up to ``n`` rows of the newest month folder of a stored snapshot table.
+
+    The newest month is found by listing the month folders, so only that month is read. Month
+    folders are named by ISO dates, whose text order is date order.
+    """
+    months = stored_months(spark, path)
+    if not months:
+        return spark.createDataFrame([], struct_of(dict(types)))
+    newest = [dt.date.fromisoformat(months[-1])]
+    return read_snapshots(spark, path, types, newest, fmt).limit(n)
+
+
 def clear_months(
     spark: SparkSession,
     path: str,

@@ -5,7 +5,9 @@ Every test builds its own small raw feeds (made-up rows for the test) and a fres
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import tempfile
 
 import pytest
@@ -198,3 +200,22 @@ def test_csv_raw_layer_gives_the_same_mart(spark, small_dir):
             layers.read_bronze(spark, as_parquet, feed)
         ), feed
     assert contents(layers.read_features(spark, as_csv)) == contents(layers.read_features(spark, as_parquet))
+
+
+def test_newest_month_preview_reads_one_month(spark, mart):
+    from creditmart.sources.storage import newest_month_rows, stored_months
+
+    raw = raw_ledger(spark, [ledger_row(f"L{i}", m, 5) for i in range(7) for m in (JAN, FEB, MAR)])
+    layers.land_dated_feed(mart, S.LOANS, raw, [JAN, FEB, MAR])
+    path = mart.path(layers.BRONZE[S.LOANS])
+    assert stored_months(spark, path) == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    preview = newest_month_rows(spark, path, layers.bronze_types(S.LOANS))
+    rows = preview.collect()
+    assert len(rows) == 5 and {r.snapshot_date for r in rows} == {"2024-03-01"}
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        preview.explain("formatted")
+    partition_filter = next(l for l in buffer.getvalue().splitlines() if l.startswith("PartitionFilters"))
+    assert "2024-03-01" in partition_filter
+    empty = newest_month_rows(spark, mart.path("absent"), layers.bronze_types(S.LOANS))
+    assert empty.count() == 0 and empty.columns == list(S.LOAN_COLUMNS)
