@@ -249,6 +249,10 @@ def iqr_cap_fit(parsed: DataFrame, columns: list[str], k: float = 1.5) -> DataFr
     distinct values with their counts, so the percentile merges per-value counts rather than
     rows, and the second pass that finds the cap reads only the histogram. ``cap`` is NULL when
     the interquartile range is zero or no value lies below the fence (no cap).
+
+    The exact quartiles of one column are taken in one task over that column's distinct values,
+    so memory is bounded by the value domain (a few thousand for these counts), not by the rows;
+    for continuous columns use ``iqr_cap_fit_approx``, whose sketch has a fixed size.
     """
     histogram = (
         stack_values(parsed, columns)
