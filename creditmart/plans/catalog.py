@@ -177,17 +177,17 @@ def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the attributes feed, then write the cleaned typed table from the landed rows."""
-    mart = _landed_mart(spark, source_dir, "silver_attributes", S.ATTRIBUTES, None)
-    layers.build_silver_customer(spark, mart, S.ATTRIBUTES)
-    return layers.read_silver(spark, mart, S.ATTRIBUTES)
+    """Land and type the attributes feed in one pass and return the stored typed table."""
+    mart = _mart(spark, "silver_attributes")
+    raw = read_source(spark, source_dir, S.ATTRIBUTES)
+    return layers.type_customer_feed(mart, S.ATTRIBUTES, raw)
 
 
 def silver_financials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the financials feed, then write the repaired typed table from the landed rows."""
-    mart = _landed_mart(spark, source_dir, "silver_financials", S.FINANCIALS, None)
-    layers.build_silver_customer(spark, mart, S.FINANCIALS)
-    return layers.read_silver(spark, mart, S.FINANCIALS)
+    """Land and type the financials feed in one pass and return the stored typed table."""
+    mart = _mart(spark, "silver_financials")
+    raw = read_source(spark, source_dir, S.FINANCIALS)
+    return layers.type_customer_feed(mart, S.FINANCIALS, raw)
 
 
 def _labelled_mart(spark: SparkSession, source_dir: str, name: str, months) -> Mart:
@@ -233,12 +233,10 @@ def label_store_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land and type both customer feeds, then write the one-hot-encoded feature store and read it
-    back."""
+    """Type both customer feeds, then write the one-hot-encoded feature store and read it back."""
     mart = _mart(spark, "feature_store")
     for feed in S.CUSTOMER_FEEDS:
-        layers.land_customer_feed(mart, feed, read_source(spark, source_dir, feed))
-        layers.build_silver_customer(spark, mart, feed)
+        layers.type_customer_feed(mart, feed, read_source(spark, source_dir, feed))
     return layers.build_feature_store(spark, mart)
 
 

@@ -168,6 +168,13 @@ def type_dated_feed(
     return read_silver(raw.sparkSession, mart, feed, months)
 
 
+def type_customer_feed(mart: Mart, feed: str, raw: DataFrame) -> DataFrame:
+    """Land and type a whole customer feed in one pass, without storing the raw layer; returns
+    the stored typed table."""
+    write_table(CLEANERS[feed](raw), mart.path(SILVER[feed]))
+    return read_silver(raw.sparkSession, mart, feed)
+
+
 def build_silver_customer(spark: SparkSession, mart: Mart, feed: str) -> DataFrame | None:
     """Type a whole customer table; skipped (None) when it was never landed."""
     bronze = optional_scan(
