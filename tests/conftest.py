@@ -24,7 +24,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="creditmart-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("creditmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
