@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart import schemas as S
@@ -242,17 +242,15 @@ def cap_impact_report(
     return parsed.agg(*aggregates).select(_pairs(rows, names)).select(*[f"pair.{n}" for n in names])
 
 
-def iqr_cap_fit(parsed: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
+def iqr_cap_fit(
+    parsed: DataFrame, columns: list[str], k: float = 1.5, ranges: int = 256
+) -> DataFrame:
     """Outlier caps: the largest observed value strictly below the upper interquartile fence.
 
-    Quartiles are exact with linear interpolation. Values are first reduced to a histogram of
-    distinct values with their counts, so the percentile merges per-value counts rather than
-    rows, and the second pass that finds the cap reads only the histogram. ``cap`` is NULL when
-    the interquartile range is zero or no value lies below the fence (no cap).
-
-    The exact quartiles of one column are taken in one task over that column's distinct values,
-    so memory is bounded by the value domain (a few thousand for these counts), not by the rows;
-    for continuous columns use ``iqr_cap_fit_approx``, whose sketch has a fixed size.
+    Quartiles are exact with linear interpolation (see ``exact_quantiles``). Values are first
+    reduced to a histogram of distinct values with their counts, so every later step reads
+    per-value counts rather than rows. ``cap`` is NULL when the interquartile range is zero or no
+    value lies below the fence (no cap).
     """
     histogram = (
         stack_values(parsed, columns)
@@ -260,12 +258,97 @@ def iqr_cap_fit(parsed: DataFrame, columns: list[str], k: float = 1.5) -> DataFr
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    quartiles = histogram.groupBy("column").agg(
-        F.percentile(F.col("value").cast("double"), [0.25, 0.75], F.col("n")).alias("q")
-    )
+    quartiles = exact_quantiles(histogram, [0.25, 0.75], ranges)
     return _caps_below_fence(histogram, quartiles, k)
 
 
+def exact_quantiles(
+    histogram: DataFrame, fractions: list[float], ranges: int = 256, accuracy: int = 10000
+) -> DataFrame:
+    """Exact quantiles of each column of a ``(column, value, n)`` histogram of distinct values.
+
+    Returns ``(column, q)`` with ``q[i]`` the ``fractions[i]`` quantile, interpolated linearly
+    between the values at ranks ``floor(p)`` and ``ceil(p)`` for ``p = fraction * (rows - 1)``
+    (0-based ranks over all rows, repeats included).
+
+    A fixed-size quantile sketch over each column's distinct values gives ``ranges - 1``
+    splitters, cutting the column into value ranges of similar distinct count. Row counts per
+    range and their running totals (at most ``ranges`` rows per column) show which range holds
+    each wanted rank, and only those ranges are ranked value by value. So no task holds more
+    than one range of a column's distinct values, however many there are, and a value holding a
+    third of the rows is still one histogram row.
+    """
+    value = F.col("value").cast("double")
+    cuts = [i / ranges for i in range(1, ranges)]
+    # One array of ranges - 1 doubles per column: a proven size bound, so it is broadcast.
+    splitters = histogram.groupBy("column").agg(
+        F.percentile_approx(value, cuts, accuracy).cast("array<double>").alias("splitters")
+    )
+    ranged = histogram.join(F.broadcast(splitters), on="column").select(
+        "column",
+        "value",
+        "n",
+        F.size(F.filter("splitters", lambda s: s < value)).alias("range"),
+    )
+    per_range = ranged.groupBy("column", "range").agg(F.sum("n").alias("rows"))
+    located = per_range.select(
+        "column",
+        "range",
+        (F.sum("rows").over(Window.partitionBy("column").orderBy("range")) - F.col("rows")).alias(
+            "before"
+        ),
+        "rows",
+        F.sum("rows").over(Window.partitionBy("column")).alias("total"),
+    )
+    wanted = located.select("column", "total").distinct().select(
+        "column",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"),
+                        ((F.col("total") - 1) * F.lit(float(fraction))).alias("position"),
+                    )
+                    for i, fraction in enumerate(fractions)
+                ]
+            )
+        ).alias("w"),
+    ).select(
+        "column",
+        "w.i",
+        "w.position",
+        F.explode(
+            F.array(
+                F.struct(F.lit("low").alias("end"), F.floor("w.position").alias("rank")),
+                F.struct(F.lit("high").alias("end"), F.ceil("w.position").alias("rank")),
+            )
+        ).alias("r"),
+    ).select("column", "i", "position", "r.end", "r.rank")
+    targets = wanted.join(located, on="column").filter(
+        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("rows"))
+    ).select("column", "range", "i", "position", "end", (F.col("rank") - F.col("before")).alias("at"))
+    chosen = targets.select("column", "range").distinct()
+    in_range = Window.partitionBy("column", "range").orderBy("value")
+    ranked = (
+        # At most two ranges per column and fraction: a proven size bound, so broadcast.
+        ranged.join(F.broadcast(chosen), on=["column", "range"], how="left_semi")
+        .withColumn("upto", F.sum("n").over(in_range))
+        .select("column", "range", "value", (F.col("upto") - F.col("n")).alias("from"), "upto")
+    )
+    # Two ranks per column and fraction: a proven size bound, so the targets are broadcast.
+    picked = ranked.join(F.broadcast(targets), on=["column", "range"]).filter(
+        (F.col("at") >= F.col("from")) & (F.col("at") < F.col("upto"))
+    )
+    ends = picked.groupBy("column", "i", "position").agg(
+        F.max(F.when(F.col("end") == "low", F.col("value").cast("double"))).alias("low"),
+        F.max(F.when(F.col("end") == "high", F.col("value").cast("double"))).alias("high"),
+    )
+    quantile = F.col("low") + (F.col("position") - F.floor("position")) * (F.col("high") - F.col("low"))
+    return ends.groupBy("column").agg(
+        F.array(*[F.max(F.when(F.col("i") == i, quantile)) for i in range(len(fractions))]).alias("q")
+    )
+
+
 def iqr_cap_fit_approx(
     parsed: DataFrame, columns: list[str], k: float = 1.5, accuracy: int = 10000
 ) -> DataFrame:

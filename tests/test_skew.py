@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from creditmart import schemas as S
 from creditmart.operators import curves, profiling
 from creditmart.operators.silver import clean_loans
@@ -53,3 +55,31 @@ def test_roll_rates_count_a_hot_loan_once(spark):
     july = {k: v for k, v in rates.items() if k[0] == "2023-07-01"}
     assert sum(july.values()) == 500
     assert all(to == "absent" for _, _, to in july)
+
+
+def brute_quantile(counts: dict[int, int], fraction: float) -> float:
+    """Linear interpolation between the values at ranks floor(p) and ceil(p), p = f * (rows - 1)."""
+    ordered = [v for v in sorted(counts) for _ in range(counts[v])]
+    position = fraction * (len(ordered) - 1)
+    low, high = ordered[int(position // 1)], ordered[-int(-position // 1)]
+    return low + (position - position // 1) * (high - low)
+
+
+def test_exact_quantiles_hold_a_hot_value_and_split_ranges(spark):
+    # Made-up histograms: one column where a value holds a third of the rows, one with a single
+    # value, one with two values, and one with many distinct values spread over many ranges.
+    histograms = {
+        "hot": {**{v: 1 + v % 4 for v in range(0, 600, 3)}, 300: 500},
+        "single": {7: 3},
+        "pair": {-2: 1, 9: 4},
+        "wide": {v: 1 + (v * 7) % 5 for v in range(-900, 900, 2)},
+    }
+    rows = [(c, v, n) for c, counts in histograms.items() for v, n in counts.items()]
+    histogram = spark.createDataFrame(rows, "column string, value int, n long").repartition(8)
+    fractions = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    for ranges in (2, 5, 64):
+        got = {r.column: r.q for r in profiling.exact_quantiles(histogram, fractions, ranges).collect()}
+        assert set(got) == set(histograms)
+        for column, counts in histograms.items():
+            want = [brute_quantile(counts, f) for f in fractions]
+            assert got[column] == [pytest.approx(w) for w in want], (ranges, column)
