@@ -364,6 +364,57 @@ def iqr_cap_fit_approx(
     return _caps_below_fence(histogram, quartiles, k)
 
 
+def monthly_feature_profile(
+    df: DataFrame, features: list[str], by: str = S.SNAPSHOT, ranges: int = 256
+) -> DataFrame:
+    """Per ``by`` value and feature: rows, non-NULL values, mean, min, max and exact quartiles.
+
+    Counts and moments come from one wide aggregation grouped on ``by``. Quartiles are exact with
+    linear interpolation (see ``exact_quantiles``) over a histogram of distinct values keyed by
+    ``(by, feature)``, so a month or a value holding a third of the rows is one histogram row per
+    map task before any shuffle. NULL values count as rows but not as values; a feature with no
+    value in a month has NULL mean, bounds and quartiles.
+    """
+    moments = []
+    rows = []
+    for i, name in enumerate(features):
+        value = F.col(name)
+        moments += [
+            F.count(value).alias(f"__c{i}"),
+            F.avg(value.cast("double")).alias(f"__a{i}"),
+            F.min(value).alias(f"__lo{i}"),
+            F.max(value).alias(f"__hi{i}"),
+        ]
+        rows.append(
+            (F.lit(name), F.col(f"__c{i}"), F.col(f"__a{i}"), F.col(f"__lo{i}"), F.col(f"__hi{i}"))
+        )
+    names = ("feature", "non_null", "mean", "min", "max")
+    summary = (
+        df.groupBy(by)
+        .agg(F.count(F.lit(1)).alias("rows"), *moments)
+        .select(by, "rows", _pairs(rows, names))
+        .select(by, "rows", *[f"pair.{n}" for n in names])
+    )
+    stacked = df.select(
+        by, _pairs([(F.lit(name), F.col(name)) for name in features], ("feature", "value"))
+    ).select(F.struct(by, "pair.feature").alias("column"), F.col("pair.value").alias("value"))
+    histogram = (
+        stacked.filter(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    quartiles = exact_quantiles(histogram, [0.25, 0.5, 0.75], ranges).select(
+        F.col(f"column.{by}").alias(by),
+        F.col("column.feature").alias("feature"),
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("p75"),
+    )
+    return summary.join(quartiles, on=[by, "feature"], how="left").select(
+        by, "feature", "rows", "non_null", "mean", "min", "max", "p25", "median", "p75"
+    )
+
+
 def _caps_below_fence(histogram: DataFrame, quartiles: DataFrame, k: float) -> DataFrame:
     fences = quartiles.select(
         "column",

@@ -23,6 +23,7 @@ from creditmart.operators import curves, exploration, features, labels, profilin
 from creditmart.operators.landing import snapshot_filter
 from creditmart.operators.silver import (
     clean_attributes,
+    clean_clickstream,
     clean_financials,
     clean_loans,
     parse_capped_counts,
@@ -52,6 +53,13 @@ def typed_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_loans(snapshot_filter(read_source(spark, source_dir, S.LOANS), _months()))
 
 
+def typed_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed clickstream of the default month range, built lazily from the raw feed."""
+    return clean_clickstream(
+        snapshot_filter(read_source(spark, source_dir, S.CLICKSTREAM), _months())
+    )
+
+
 def typed_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer attributes typed and cleaned by the layer rules, built lazily from the raw feed."""
     return clean_attributes(read_source(spark, source_dir, S.ATTRIBUTES))
@@ -396,6 +404,13 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.column_profile(_all_feeds(spark, source_dir))
 
 
+def clickstream_monthly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and clickstream feature: rows, non-NULL values, mean, bounds, exact quartiles."""
+    return profiling.monthly_feature_profile(
+        typed_clickstream(spark, source_dir), list(S.CLICKSTREAM_FEATURES)
+    )
+
+
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact row count and sketched distinct count of every raw column."""
     return profiling.approx_column_cardinality(_all_feeds(spark, source_dir))
