@@ -209,7 +209,7 @@ def text_likelihood(docs: DataFrame, training: DataFrame) -> DataFrame:
             n = np.where(table[place] == hashes, times[place], 0)
             known = n > 0
             some = np.maximum(n, 1)
-            add = lambda values: np.bincount(doc[known], values[known], batch.num_rows)
+            add = lambda values: np.bincount(doc[known], values[known], batch.num_rows).astype(np.float64)
             # Words outside the table: their counts are joined later, so both outcomes go along.
             rest = np.flatnonzero(~known)
             words = rest[~sequence.is_end[rest]]

@@ -37,7 +37,9 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, width: np.dtype):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenize = self.tokenizer.model.tokenize
-        self.width = width
+        #: Every id as it is stored.
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.code = [k.to_bytes(width.itemsize, "little") for k in range(size)]
         self.ids: dict[bytes, bytes] = {}
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in printable]
@@ -45,21 +47,30 @@ class WordEncoder:
         self.spelling = {byte: byte for byte in printable} | {byte: 256 + k for k, byte in enumerate(others)}
 
     def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        stem = text.rstrip(".,;:!?")
-        if stem and stem.isalpha() and max(stem) < "Ā":
-            parts = [stem.lower().encode().decode("latin-1").translate(self.spelling)]
-            if len(stem) < len(text):
-                parts.append(text[len(stem) :])
-            ids = [token.id for part in parts for token in self.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.width).tobytes()
+        stem = word.rstrip(b".,;:!?")
+        text = stem.decode()
+        if not text[-1:].isalnum():
+            return self._whole(word.decode())
+        if len(stem) < len(word):
+            # Punctuation after a letter or digit is a piece of its own.
+            tail = word[len(stem) :]
+            return (self.ids.get(stem) or self._add(stem)) + (self.ids.get(tail) or self._add(tail))
+        if not text.isalpha() or not (text.isascii() or max(text) < "Ā"):
+            return self._whole(text)
+        spelt = text.lower()
+        if not text.isascii():
+            spelt = spelt.encode().decode("latin-1").translate(self.spelling)
+        code = self.code
+        return b"".join([code[token.id] for token in self.tokenize(spelt)])
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join([self.code[k] for k in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _add(self, word: bytes) -> bytes:
         if len(self.ids) >= _CACHED_WORDS:
             self.ids.clear()
-        found = self.ids[word] = self._word(word)
+        found = self._word(word)
+        self.ids[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
