@@ -8,8 +8,9 @@ hopeless candidates before any text moves. The rest is confirmed on the full shi
 
 Groups can hold a large share of all documents, so pairs within a group are not listed. Documents
 with equal sets are joined first, by a hash of the set. In each round every document is compared
-with one member per shared key, chosen anew each time, unless both are already connected. When few
-unconnected pairs remain, all of them are compared, which makes the components complete.
+with one member per shared key, chosen anew each time, unless both are already connected. These
+rounds find nearly all links. Then all pairs that are still unconnected are compared, which makes
+the components complete.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ _FACTORS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32) | np.uint32
 _SHIFTS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
 _SIGNATURE = [f"s{k}" for k in range(_FUNCTIONS // 32)]
 _LOW_BITS = 0x5555555555555555
-#: Candidates are dropped when their estimate is this far below the wanted similarity; the
-#: estimate's standard deviation is at most 0.06.
-ESTIMATE_MARGIN = 0.3
+#: Candidates are dropped when their estimate is this far below the wanted similarity; at a
+#: similarity of 0.8 the estimate's standard deviation is 0.042.
+ESTIMATE_MARGIN = 0.16
+#: Rounds with one partner per key before all pairs that are still open.
+HUB_ROUNDS = 2
+#: Texts of one tile of the comparison, on each of its two sides.
+TILE_TEXTS = 1000
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,25 +115,67 @@ def estimated_similarity(left: str, right: str) -> Column:
     return (1 - different / _FUNCTIONS - 0.25) / 0.75
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join sorted record batches into tables that end where a tile ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in text_slices(batches):
+        tiles = batch.column("tile").to_numpy()
+        if held and held[-1].column("tile")[-1].as_py() != tiles[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        cut = int(np.searchsorted(tiles, tiles[-1]))
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Texts are dealt to tiles by two hashes, one for each side of a pair. A text goes to each tile
+    that has pairs of it once, however many pairs that are, and a tile's size is bounded.
+    """
+    sides = max(1, -(-texts.count() // TILE_TEXTS))
+    tile = F.pmod(F.xxhash64("a"), F.lit(sides)) * sides + F.pmod(F.xxhash64("b"), F.lit(sides))
+    tiled = pairs.withColumn("tile", tile)
+    partners = tiled.groupBy("tile", F.col("a").alias("id")).agg(F.collect_list("b").alias("partners"))
+    others = tiled.select("tile", F.col("b").alias("id")).distinct().withColumn("partners", F.array().cast(partners.schema["partners"].dataType))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(text_slices(batches, "text_a"), "text_b"):
-            (left, at), (right, to) = (shingle_sets(batch.column(name), length) for name in ("text_a", "text_b"))
-            similar = np.zeros(batch.num_rows, bool)
-            for k in range(batch.num_rows):
-                x, y = left[at[k] : at[k + 1]], right[to[k] : to[k + 1]]
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                similar[k] = 100 * shared >= percent * (len(both) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(similar))
-
-    side = {x: texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b")}
+        for table in _whole_tiles(batches):
+            table = table.combine_chunks()
+            values, first = shingle_sets(table.column("text").combine_chunks(), length)
+            tiles, ids = table.column("tile").to_pylist(), table.column("id").to_pylist()
+            place = {key: k for k, key in enumerate(zip(tiles, ids, strict=True))}
+            left, right = [], []
+            for k, found in enumerate(table.column("partners").to_pylist()):
+                x = values[first[k] : first[k + 1]]
+                for partner in found:
+                    other = place[tiles[k], partner]
+                    y = values[first[other] : first[other + 1]]
+                    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                        continue
+                    both = np.concatenate([x, y])
+                    both.sort()
+                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                    if 100 * shared >= percent * (len(both) - shared):
+                        left.append(ids[k])
+                        right.append(partner)
+            kind = table.column("id").type
+            yield pa.RecordBatch.from_arrays([pa.array(left, kind), pa.array(right, kind)], ["a", "b"])
+
     id_type = texts.schema["id"].dataType.simpleString()
     return (
-        pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "text_a", "text_b")
+        partners.unionByName(others)
+        .groupBy("tile", "id")
+        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
+        .join(texts, "id")
+        .select("tile", "id", "partners", "text")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
         .mapInArrow(confirm, f"a {id_type}, b {id_type}")
     )
 
@@ -199,7 +246,7 @@ def _connect(buckets: DataFrame, texts: DataFrame, shingle: int, percent: int, s
         open_pairs = keys.agg(F.sum("open_pairs")).first()[0] or 0
         if not open_pairs:
             return groups
-        last = open_pairs <= 4 * entries or step >= 12
+        last = open_pairs <= 4 * entries or step == HUB_ROUNDS
         named = named.join(keys, "key")
         left = named.alias("l")
         if last:

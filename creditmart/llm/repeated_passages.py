@@ -4,7 +4,7 @@ A window is a run of consecutive words. Windows are far too many to shuffle, and
 count-min sketch goes first. Every task counts its own windows in a small table of saturating
 counters, the tables are added up, and a window whose estimate stays at one is known to be unique.
 Estimates can only be too high, so no repeated window is lost. A second pass groups the remaining
-windows exactly, by a 128-bit hash of their words.
+windows exactly, by a 96-bit hash of their words.
 
 Overlapping windows share most of their words, so a window is counted under the smallest hash among
 the shorter runs it contains. Equal windows have equal smallest hashes, and neighbouring windows
@@ -111,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cells: int | Non
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(run_hashes(hashes, starts, starts + window).view(np.int64)),
-                    pa.array(run_hashes(hashes, starts, starts + window, _SECOND_BASE).view(np.int64)),
+                    pa.array((run_hashes(hashes, starts, starts + window, _SECOND_BASE) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     batch.column("doc_id").take(pa.array(doc)),
                     pa.array((starts - words.first[doc]).astype(np.int32)),
                 ],
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, cells: int | Non
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.where("doc_id is not null").mapInArrow(
-        candidates, f"h1 long, h2 long, doc_id {id_type}, start int"
+        candidates, f"h1 long, h2 int, doc_id {id_type}, start int"
     )
     owners = (
         found.groupBy("h1", "h2")
