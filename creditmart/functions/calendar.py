@@ -14,7 +14,10 @@ def as_date(value: dt.date | str) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.datetime.strptime(value, "%Y-%m-%d").date()
+    found = dt.datetime.strptime(value, "%Y-%m-%d").date()
+    if found.isoformat() != value:
+        raise ValueError(f"{value!r} is not a date written as YYYY-MM-DD")
+    return found
 
 
 def month_starts(start: dt.date | str, end: dt.date | str) -> list[dt.date]:

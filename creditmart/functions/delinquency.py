@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from creditmart.functions.parsing import as_column
 
-# add_months fails for month counts that leave the supported date range; larger counts are absurd
-# for a ledger, so they give no first missed date (and so an unknown days-past-due).
-MAX_MISSED_MONTHS = 12 * 9000
+# A date is a 32-bit count of days, and so is a difference of two dates. Both end a little beyond
+# this many months before a ledger's snapshots; only then is there no first missed date.
+MAX_MISSED_MONTHS = 70_500_000
 
 
 def months_on_book(installment_num: Column | str) -> Column:

@@ -125,7 +125,8 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
 
     A loan's month is rated by its worst (largest) days past due, so repeated and restated ledger
     rows count once; a month whose rows all have unknown days past due is ``unknown``. A loan with
-    no row in the next month rolls to ``absent`` (paid off, or the ledger ends). One row per
+    no row in the next month rolls to ``absent`` (paid off, for example). Months whose next month
+    is not in the ledger say nothing about moves and are left out. One row per
     month, from-bucket and to-bucket: ``loans``, and ``share``, the fraction of that month's
     from-bucket loans; the shares of a from-bucket sum to 1.
 
@@ -162,6 +163,8 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
     counted = moves.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(
         F.count(F.lit(1)).alias("loans")
     )
+    observed = rows.select(F.add_months("snapshot_date", -1).alias("snapshot_date")).distinct()
+    counted = counted.join(observed, "snapshot_date", "left_semi")
     # At most seven to-buckets per (month, from-bucket): each window partition is a handful of rows.
     from_loans = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
     return counted.select(

@@ -109,7 +109,8 @@ def approx_column_cardinality(
     At the default of 14 the relative standard error is about 0.8%, so an estimate off by 10% is
     a more than ten-sigma event. A sketch is one fixed-size value of at most a few kilobytes,
     merged map-side, so memory and shuffle do not grow with the rows and a wide table is still
-    one aggregation. Values are compared as exact text; NULL is not counted.
+    one aggregation. Values are compared as exact text; empty text is a value, NULL is not. (A
+    sketch ignores empty text, so each value gets a constant character in front.)
     """
     frames = []
     for name, df in tables.items():
@@ -118,7 +119,7 @@ def approx_column_cardinality(
             F.count(F.lit(1)).alias("__rows"),
             *[
                 F.hll_sketch_estimate(
-                    F.hll_sketch_agg(F.col(f"`{column}`").cast("string"), lg_config_k)
+                    F.hll_sketch_agg(F.concat(F.lit("="), F.col(f"`{column}`").cast("string")), lg_config_k)
                 ).alias(f"__d{i}")
                 for i, column in enumerate(columns)
             ],

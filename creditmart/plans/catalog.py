@@ -31,7 +31,7 @@ from creditmart.operators.silver import (
 from creditmart.plans import layers
 from creditmart.plans.layers import Mart, months_between
 from creditmart.sources.feeds import read_feed, read_source, read_sources
-from creditmart.sources.storage import read_snapshots, read_table, write_table
+from creditmart.sources.storage import is_folder, read_snapshots, read_table, write_table
 from creditmart.sources.workspace import scratch_folder
 from creditmart.streaming import jobs as streams
 
@@ -250,8 +250,12 @@ def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_store_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored feature store's columns, checked against the fixed 41-column layout."""
-    stored = feature_store(spark, source_dir)
-    rows = features.check_feature_store_schema(stored)
+    written = _mart(spark, "feature_store_schema_check")
+    for feed in S.CUSTOMER_FEEDS:
+        layers.type_customer_feed(written, feed, read_source(spark, source_dir, feed))
+    layers.build_feature_store(spark, written)
+    # The files' own schema: a reader given the expected one would hide any difference.
+    rows = features.check_feature_store_schema(spark.read.parquet(written.path(layers.FEATURE_STORE)))
     schema = StructType(
         [
             StructField("position", IntegerType(), False),
@@ -320,10 +324,17 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{folder}/table", f"{folder}/checkpoint"
 
 
+def _feed_stream(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """A feed as a stream, whether ``<feed>.parquet`` is one file or a folder of part files."""
+    columns = S.FEED_COLUMNS[feed]
+    path = f"{source_dir.rstrip('/')}/{feed}.parquet"
+    if is_folder(spark, path):
+        return streams.read_feed_stream(spark, path, columns)
+    return streams.read_feed_stream(spark, source_dir, columns, file_pattern=f"{feed}.parquet")
+
+
 def _ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streams.read_feed_stream(
-        spark, source_dir, S.LOAN_COLUMNS, file_pattern=f"{S.LOANS}.parquet"
-    )
+    return _feed_stream(spark, source_dir, S.LOANS)
 
 
 def streaming_bronze_loans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,9 +349,7 @@ def streaming_bronze_clickstream(spark: SparkSession, source_dir: str) -> DataFr
     """Land the clickstream as a stream into month datasets, exactly once, and return the landed
     rows."""
     sink, checkpoint = _stream_paths(spark, "streaming_bronze_clickstream")
-    raw = streams.read_feed_stream(
-        spark, source_dir, S.CLICKSTREAM_COLUMNS, file_pattern=f"{S.CLICKSTREAM}.parquet"
-    )
+    raw = _feed_stream(spark, source_dir, S.CLICKSTREAM)
     streams.start_landing(raw, _months(), sink, checkpoint).awaitTermination()
     return read_snapshots(spark, sink, layers.bronze_types(S.CLICKSTREAM))
 

@@ -117,9 +117,12 @@ def land_month(mart: Mart, feed: str, raw: DataFrame, snapshot_date: str) -> Dat
     """The per-month call a scheduler makes: land one ``YYYY-MM-DD`` month of a dated feed.
 
     The date is checked before anything is read; text that is not a valid ``YYYY-MM-DD`` date
-    raises ``ValueError``. Returns the month's row count.
+    or not the first of a month raises ``ValueError``. Returns the month's row count.
     """
-    return land_dated_feed(mart, feed, raw, [as_date(snapshot_date)])
+    month = as_date(snapshot_date)
+    if month.day != 1:
+        raise ValueError(f"{snapshot_date} is not the first of a month")
+    return land_dated_feed(mart, feed, raw, [month])
 
 
 def land_customer_feed(mart: Mart, feed: str, raw: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ filled AS (
 ),
 dated AS (
     SELECT *,
-        CASE WHEN installments_missed > 0 AND installments_missed <= 108000
+        CASE WHEN installments_missed > 0
             THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
     FROM filled
 ),

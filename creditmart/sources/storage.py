@@ -73,6 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder of files, not a single file."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def stored_months(spark: SparkSession, path: str, column: str = SNAPSHOT) -> list[str]:
     """The month values of a partitioned table's ``<column>=<value>`` folders, in order.
 
