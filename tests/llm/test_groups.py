@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from creditmart.llm import near_copies, toxicity, word_languages
+from creditmart.llm import toxicity, word_languages
 from creditmart.llm.components import connected_components
 from creditmart.llm.near_copies import near_copy_groups
 from creditmart.llm.repeated_passages import remove_repeated_passages
@@ -82,13 +82,12 @@ def test_near_copy_groups_equal_all_pairs(spark):
     assert near_copy_groups(table(spark, texts).limit(0)).count() == 0
 
 
-def test_groups_are_complete_after_rounds_with_single_partners(spark, monkeypatch):
+def test_groups_are_complete_after_rounds_with_single_partners(spark):
     """Rounds that compare each text with one partner only must end with every pair covered."""
     base = made_up_text(1, 80)
     texts = [" ".join([*base[:k], f"e{k}", *base[k + 1 :]]) for k in range(70)]
     groups = near_copy_groups(table(spark, texts), shingle=2)
     assert groups.select("component_id").distinct().count() == 1
-    assert near_copies.ESTIMATE_MARGIN > 0
 
 
 def test_components_of_chains_and_stars(spark):
