@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from creditmart.llm.elias_fano import EliasFano
 from creditmart.llm.words import text_slices
 
 BLOCK_TOKENS = 1 << 22
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+#: ASCII punctuation, but for the sign that ends a special token.
+_TAIL = b"!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
 _CODE = "count long, low_bits int, low binary, high binary, samples binary"
 
 
@@ -47,9 +50,9 @@ class WordEncoder:
         self.spelling = {byte: byte for byte in printable} | {byte: 256 + k for k, byte in enumerate(others)}
 
     def _word(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?")
+        stem = word.rstrip(_TAIL)
         text = stem.decode()
-        if not text[-1:].isalnum():
+        if not text[-1:].lower()[-1:].isalnum():  # a letter can get a mark when lower-cased
             return self._whole(word.decode())
         if len(stem) < len(word):
             # Punctuation after a letter or digit is a piece of its own.
@@ -81,6 +84,12 @@ class WordEncoder:
         return b"".join([get(word) or add(word) for word in data.split()])
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str, width: np.dtype) -> WordEncoder:
+    """The encoder of this Python process, so that tasks profit from words met by earlier ones."""
+    return WordEncoder(tokenizer_json, width)
+
+
 def _id_width(tokenizer_json: str) -> np.dtype:
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
     return np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
@@ -102,7 +111,7 @@ def write_token_files(
     end = np.array([end_id], width).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(shared.value, width), TaskContext.get().partitionId(), 0
+        encoder, part, number = _worker_encoder(shared.value, width), TaskContext.get().partitionId(), 0
         ids, sizes, names = [], [], []
 
         def block() -> pa.RecordBatch:

@@ -119,7 +119,7 @@ def test_token_files_round_trip(spark, tokenizer, tmp_path):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from("aAeé.,;!'s t0²ª\n\x85(<|>"), st.characters(codec="utf-8")), max_size=30))
+@given(st.text(st.one_of(st.sampled_from("aAeéİ.,;!*#'s t0²ª\n\x85(<|>"), st.characters(codec="utf-8")), max_size=30))
 def test_word_by_word_encoding_equals_whole_texts(tokenizer, text):
     encoder = test_word_by_word_encoding_equals_whole_texts.__dict__.setdefault("encoder", WordEncoder(tokenizer, np.dtype("<u2")))
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
