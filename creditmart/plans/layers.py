@@ -15,7 +15,7 @@ Layout under one root folder (all names fixed)::
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType
 
 from creditmart import schemas as S
 from creditmart.functions.calendar import as_date, month_starts
+from creditmart.functions.delinquency import label_definition
 from creditmart.operators.features import feature_store
 from creditmart.operators.labels import label_grid, label_loans
 from creditmart.operators.landing import snapshot_filter
@@ -35,10 +36,13 @@ from creditmart.operators.silver import (
 )
 from creditmart.sources.feeds import read_feed
 from creditmart.sources.storage import (
+    clear_months,
+    observed_months,
     optional_scan,
     path_exists,
     read_snapshots,
     read_table,
+    stored_months,
     write_snapshots,
     write_snapshots_replacing,
     write_table,
@@ -216,7 +220,8 @@ def build_label_store(
     silver = optional_scan(spark, mart.path(SILVER[S.LOANS]), S.SILVER_LOAN_TYPES, months)
     if silver is None:
         return None
-    write_labels(mart, silver, months, dpd, mob)
+    stored = stored_months(spark, mart.path(SILVER[S.LOANS]))
+    write_labels(mart, silver, months, dpd, mob, input_months=stored)
     return read_labels(spark, mart, months)
 
 
@@ -226,14 +231,19 @@ def write_labels(
     months: Sequence[dt.date],
     dpd: int = S.DEFAULT_DPD,
     mob: int = S.DEFAULT_MOB,
+    input_months: Collection[str] | None = None,
 ) -> list[str]:
     """Replace the label store months of a typed ledger, stored or computed from the raw feed.
 
     Each month of the run that has typed rows is replaced; one with no row at ``mob`` is emptied,
     so a new label definition never mixes with an old one. Months without typed rows stay as
-    stored. Which months had typed rows is observed while the labels are written, in the same
-    pass. Returns the months emptied.
+    stored. ``input_months`` names the months with typed rows, as ISO text; then the loan age
+    filter reaches a stored ledger's files. Without it they are observed while the labels are
+    written, in the same pass. Returns the months emptied.
     """
+    if input_months is not None:
+        labels = label_loans(typed, dpd, mob)
+        return write_snapshots_replacing(labels, mart.path(LABEL_STORE), months, had_input=input_months)
     seen = Observation()
     observed = typed.observe(seen, F.collect_set(S.SNAPSHOT).alias("months"))
     labels = label_loans(observed, dpd, mob)
@@ -265,8 +275,21 @@ def build_label_grid(
     mobs: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
     """Labels for a grid of definitions from one scan of a typed ledger, stored partitioned by
-    definition and month; returns what was stored."""
-    write_snapshots(label_grid(typed, dpds, mobs), path, partition_by=("label_def", S.SNAPSHOT))
+    definition and month; returns what was stored.
+
+    A month of the ledger that has no row for a definition is emptied there, so a changed ledger
+    leaves no old labels behind. Months that the ledger does not hold stay as stored.
+    """
+    seen, written = Observation(), Observation()
+    observed = typed.observe(seen, F.collect_set(S.SNAPSHOT).alias("months"))
+    part = F.concat_ws("/", "label_def", S.SNAPSHOT)
+    labels = label_grid(observed, dpds, mobs).observe(written, F.collect_set(part).alias("months"))
+    write_snapshots(labels, path, partition_by=("label_def", S.SNAPSHOT))
+    months, produced = observed_months(seen), observed_months(written)
+    rows = labels.drop("label_def", S.SNAPSHOT).schema
+    for definition in (label_definition(dpd, mob) for dpd in dpds for mob in mobs):
+        empty = [month for month in sorted(months) if f"{definition}/{month}" not in produced]
+        clear_months(typed.sparkSession, f"{path.rstrip('/')}/label_def={definition}", empty, rows)
     stored = read_snapshots(typed.sparkSession, path, {**S.LABEL_TYPES}, None)
     return stored.select(*S.LABEL_TYPES)
 

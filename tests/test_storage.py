@@ -11,11 +11,13 @@ import io
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from creditmart import schemas as S
 from creditmart.plans import layers
 from creditmart.sources.feeds import read_feed
-from creditmart.sources.storage import path_exists, write_table
+from creditmart.sources.storage import observed_months, path_exists, write_table
 
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 
@@ -219,3 +221,32 @@ def test_newest_month_preview_reads_one_month(spark, mart):
     assert "2024-03-01" in partition_filter
     empty = newest_month_rows(spark, mart.path("absent"), layers.bronze_types(S.LOANS))
     assert empty.count() == 0 and empty.columns == list(S.LOAN_COLUMNS)
+
+
+def test_changed_ledger_leaves_no_old_grid_labels(spark, mart):
+    path = mart.path("grid")
+    months = [JAN, FEB]
+
+    def grid(rows):
+        typed = layers.type_dated_feed(mart, S.LOANS, raw_ledger(spark, rows), months)
+        return contents(layers.build_label_grid(path, typed, (30,), (3, 6)).select("loan_id", "label_def", "snapshot_date"))
+
+    assert grid([ledger_row("L1", JAN, 6), ledger_row("L2", FEB, 6)]) == [
+        ("L1", "30dpd_6mob", "2024-01-01"),
+        ("L2", "30dpd_6mob", "2024-02-01"),
+    ]
+    assert grid([ledger_row("L1", JAN, 3), ledger_row("L2", FEB, 6)]) == [
+        ("L1", "30dpd_3mob", "2024-01-01"),
+        ("L2", "30dpd_6mob", "2024-02-01"),
+    ]
+
+
+def test_months_of_an_empty_write_are_none_and_other_errors_show(spark):
+    seen = Observation()
+    empty = spark.range(5).where("false").select(F.lit("2024-01-01").alias("month"))
+    empty.observe(seen, F.collect_set("month").alias("months")).write.format("noop").mode("overwrite").save()
+    assert observed_months(seen) == set()
+    other = Observation()
+    spark.range(5).observe(other, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
+    with pytest.raises(KeyError):
+        observed_months(other)
