@@ -172,11 +172,14 @@ def observed_months(observation: Observation) -> set[str]:
     """The month texts an observed write produced.
 
     Spark reports no metrics at all when the optimizer proved the input empty and dropped the
-    observed plan; then no task ran and no month was produced.
+    observed plan; then no task ran and no month was produced. Reading the missing metrics fails an
+    assertion. Every other error is raised.
     """
     try:
         months = observation.get["months"]
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
         return set()
     return {str(month) for month in months}
 

@@ -11,6 +11,7 @@ import io
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -241,12 +242,30 @@ def test_changed_ledger_leaves_no_old_grid_labels(spark, mart):
     ]
 
 
-def test_months_of_an_empty_write_are_none_and_other_errors_show(spark):
+def test_months_of_a_dropped_plan_are_none_and_other_errors_show(spark):
     seen = Observation()
-    empty = spark.range(5).where("false").select(F.lit("2024-01-01").alias("month"))
-    empty.observe(seen, F.collect_set("month").alias("months")).write.format("noop").mode("overwrite").save()
+    months = spark.range(5).select(F.lit("2024-01-01").alias("month"))
+    observed = months.observe(seen, F.collect_set("month").alias("months"))
+    observed.where("false").write.format("noop").mode("overwrite").save()
     assert observed_months(seen) == set()
-    other = Observation()
-    spark.range(5).observe(other, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
-    with pytest.raises(KeyError):
-        observed_months(other)
+
+    class Broken:
+        @property
+        def get(self):
+            return spark.sparkContext._jvm.java.util.ArrayDeque().pop()
+
+    with pytest.raises(Py4JJavaError):
+        observed_months(Broken())
+
+
+def test_stored_ledger_is_filtered_by_loan_age_at_the_scan(spark, mart):
+    typed = layers.type_dated_feed(mart, S.LOANS, raw_ledger(spark, [ledger_row("L1", JAN, 6)]), [JAN])
+    plans = []
+    write = layers.write_snapshots_replacing
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layers, "write_snapshots_replacing", lambda df, *a, **k: plans.append(df) or write(df, *a, **k))
+        layers.build_label_store(spark, mart, [JAN])
+    assert typed.count() == 1
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        plans[0].explain("formatted")
+    assert "EqualTo(mob,6)" in out.getvalue()
