@@ -73,11 +73,16 @@ def _good_line(line: Column) -> Column:
     solid = F.length(F.regexp_replace(line, _SPACE, ""))
     symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>{}\[\]=_~^\\/@+•»]+", ""))
     words = F.size(F.split(F.btrim(line), _SPACE))
+    # Many scripts have no case, and their lines may hold a Latin acronym.
+    capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
+    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+    phrases = "|".join(BOILERPLATE)
+    besides = F.length(F.regexp_replace(F.lower(line), f"{phrases}|{_SPACE}", ""))
     return ~(
         (symbols * 10 > solid)  # symbols or menu separators between the words
-        | ((words >= 5) & ~line.rlike(r"\p{Ll}"))  # shouting
+        | ((words >= 5) & ~line.rlike(r"\p{Ll}") & (capitals * 2 > letters))  # shouting
         | ((words < 4) & (words > 1) & ~line.rlike(r"[.!?:;…。！？\"'”»)]\s*$"))  # menu entries and loose fragments
-        | F.lower(line).rlike("|".join(BOILERPLATE))
+        | (F.lower(line).rlike(phrases) & (besides * 4 <= solid * 3))  # site furniture, a quarter of the line or more
     )
 
 

@@ -96,6 +96,18 @@ def test_line_cleaning_keeps_prose_and_drops_menus(spark):
     assert kept[2] == (True, prose)
 
 
+def test_line_cleaning_keeps_scripts_without_case_and_long_lines_with_a_stock_phrase(spark):
+    """Made-up sentences; one names an organisation in capitals."""
+    arabic = "ذهب الولد إلى المدرسة صباح اليوم مع أخته الصغيرة.\nقرأت منظمة UNESCO كتابا جديدا عن تاريخ المدينة القديمة."
+    hindi = "आज सुबह बच्चे नदी के पास खेलने गए थे।\nशाम को सब लोग घर लौटकर खाना खाने लगे।"
+    korean = "오늘 아침 우리는 강가에서 오래 산책을 했다.\n저녁에는 친구들과 함께 따뜻한 국을 먹었다."
+    guide = "To open the map, click here with the left button, then wait until every street of the old town has been drawn."
+    texts = [arabic, hindi, korean, guide, guide + "\nPlease click here now!\nTHIS LINE IS VERY LOUD"]
+    kept = {r.doc_id: (r.kept, r.clean_text) for r in clean_lines(table(spark, texts)).collect()}
+    assert [kept[k] for k in range(4)] == [(True, text) for text in texts[:4]]
+    assert kept[4] == (True, guide)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
