@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.bit_mixing import CELLS, BitMixer, context_numbers, count_symbols
+from creditmart.llm.samples import distinct_sample
 from creditmart.llm.words import SPACE, Words, find_words, text_slices
 from creditmart.sources.workspace import scratch_folder
 
 #: Places for frequent words in the table that tasks hold, and the words offered for them.
 TABLE_BITS = 21
 FREQUENT = 1 << 20
-#: Texts that the mixers' weights are fitted to, at most. Counts always cover all texts.
+#: Distinct texts that the mixers' weights are fitted to, at most. Counts always cover all texts.
 WEIGHT_ROWS = 400
 END = np.uint64(0x5851F42D4C957F2D)
 _PIECES = 64
@@ -143,7 +144,7 @@ def context_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_mixers(docs: DataFrame, counts: tuple[np.ndarray, np.ndarray]) -> list[BitMixer]:
-    sample = docs.select("text").orderBy(F.xxhash64("text")).limit(WEIGHT_ROWS).toArrow().column("text").combine_chunks()
+    sample = distinct_sample(docs.select("text"), WEIGHT_ROWS).toArrow().column("text").combine_chunks()
     sequence = Sequence(sample)
     spelling = sequence.spelling(_once(sequence.hashes, sequence.is_end))
     return [

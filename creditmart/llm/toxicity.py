@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.llm.samples import distinct_sample
 from creditmart.llm.words import _BYTE_VALUES, PUNCTUATION, find_words, run_hashes, text_slices
 
 BUCKETS = 1 << 20
@@ -115,12 +116,12 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, decay: float = 2e
 
 
 def fit_on_sample(labelled: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Fit to ``rows`` labelled texts at most, spread evenly by a hash of the text.
+    """Fit to ``rows`` distinct labelled texts at most, spread evenly by a hash of the text.
 
     ``labelled`` needs ``text`` and ``label`` (0 or 1); rows with a NULL label are left out.
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("text")).limit(rows)
-    table = sample.select("text", F.col("label").cast("double").alias("label")).toArrow().combine_chunks()
+    known = labelled.where("label is not null").select("text", F.col("label").cast("double").alias("label"))
+    table = distinct_sample(known, rows).toArrow().combine_chunks()
     texts = table.column("text").combine_chunks()
     return fit(texts, table.column("label").to_numpy())
 

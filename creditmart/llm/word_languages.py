@@ -21,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmart.llm.samples import distinct_sample_each
 from creditmart.llm.words import _BYTE_VALUES, PUNCTUATION, find_words, run_hashes, text_slices
 
 BUCKET_BITS = 18
 CHAIN = 64
-#: Documents of each language that a model is fitted to, and words taken from each, at most.
+#: Distinct texts of each language that a model is fitted to, and words taken from each, at most.
 TRAINING_ROWS, TRAINING_WORDS = 300, 300
 _TRIGRAM = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -150,20 +151,13 @@ def fit(texts: pa.Array, labels: list[str], steps: int = 30, decay: float = 1e-6
 
 
 def fit_on_sample(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = TRAINING_WORDS) -> LanguageField:
-    """Fit to the first ``words`` words of ``rows`` texts per language at most.
+    """Fit to about ``words`` words from all over each of ``rows`` distinct texts per language at most.
 
-    ``labelled`` needs ``text`` and ``lang``; rows where either is NULL are left out. Texts are
-    taken by the order of their hash, so the sample does not depend on how the table is stored.
+    ``labelled`` needs ``text`` and ``lang``; rows where either is NULL are left out.
     """
-    known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    known = known.withColumn("at", F.xxhash64("text"))
-    cut = F.array_join(F.slice(F.split("text", r"\s+"), 1, words), " ")
-    texts, labels = [], []
-    for lang in sorted(row.lang for row in known.select("lang").distinct().collect()):
-        sample = known.where(F.col("lang") == lang).orderBy("at").limit(rows).select(cut.alias("text")).toArrow()
-        texts += sample.column("text").to_pylist()
-        labels += [lang] * sample.num_rows
-    return fit(pa.array(texts, pa.string()), labels)
+    known = labelled.where("lang is not null and text is not null")
+    sample = distinct_sample_each(known, "lang", rows, words).toArrow()
+    return fit(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("lang").to_pylist())
 
 
 def label_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
