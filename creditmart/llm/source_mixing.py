@@ -4,76 +4,73 @@ Each source is cut into blocks of equal text. Block i of a source with weight w
 floor(i / w) and is due by slot ceil((i + 1) / w); at every slot the released block with the earliest
 deadline runs. Every source then stays less than one block away from its exact share at all times.
 
-With weights that are fractions of one common denominator, the schedule repeats after as many slots,
-so one short period on the driver gives the slot of every block of a corpus of any size.
+Release times and deadlines follow from the exact weights, so no error adds up over a long corpus.
+The driver works out one slot per block and hands the slots on in parts of bounded size.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.sources.workspace import scratch_folder
+
 BLOCK_CHARS = 1 << 16
 #: Rows whose running totals one task works out.
 RANGE_ROWS = 50_000
+#: Blocks of a source whose slots make one row of the schedule, and such rows written at a time.
+ROW_BLOCKS, PART_ROWS = 1024, 1024
 
 
-def whole_shares(weights: Mapping[object, float], period: int) -> dict[object, int]:
-    """Weights as whole numbers of slots out of ``period``, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {name: weight / total * spare for name, weight in weights.items()}
-    shares = {name: 1 + int(x) for name, x in exact.items()}
-    rest = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], str(name)))
-    for name in rest[: period - sum(shares.values())]:
-        shares[name] += 1
-    return shares
-
-
-def one_period(shares: Mapping[object, int]) -> dict[object, list[int]]:
-    """Slots of each source's blocks over one period, earliest deadline first."""
-    period = sum(shares.values())
-    blocks = sorted(
-        (i * period // share, -(-(i + 1) * period // share), str(name), i, name)
-        for name, share in shares.items()
-        for i in range(share)
-    )
-    slots: dict[object, list[int]] = {name: [] for name in shares}
-    ready: list[tuple] = []
-    at = 0
-    for slot in range(period):
-        while at < len(blocks) and blocks[at][0] <= slot:
-            heapq.heappush(ready, blocks[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[-1]].append(slot)
-    return slots
-
-
-def schedule(blocks: Mapping[object, int], weights: Mapping[object, float]) -> list[tuple]:
-    """Slots of all blocks, as (source, first block, end block, first slot, period, slots in it).
+def turns(blocks: Mapping[object, int], weights: Mapping[object, float]) -> Iterator[object]:
+    """The source whose turn it is, slot after slot, until all ``blocks`` are placed.
 
     When a source runs out, the others go on in proportion to their weights, in a new schedule.
     """
-    left = {name: count for name, count in blocks.items() if count > 0}
-    done = dict.fromkeys(left, 0)
-    rows, start = [], 0
-    while left:
-        shares = whole_shares({name: weights[name] for name in left}, max(1000, 20 * len(left)) if len(left) > 1 else 1)
-        period, slots = sum(shares.values()), one_period(shares)
-        length = min((n - 1) // shares[s] * period + slots[s][(n - 1) % shares[s]] + 1 for s, n in left.items())
-        for name in list(left):
-            count = length // period * shares[name] + bisect_left(slots[name], length % period)
-            rows.append((name, done[name], done[name] + count, start, period, slots[name]))
-            done[name] += count
-            left[name] -= count
+    exact = {name: Fraction(str(weights[name])) for name, count in blocks.items() if count > 0}
+    unit = math.lcm(*(x.denominator for x in exact.values()))
+    parts = {name: int(x * unit) for name, x in exact.items()}
+    left = {name: blocks[name] for name in parts}
+    while len(left) > 1:
+        total = sum(parts[name] for name in left)
+        # (release, deadline, source, block) of every source's next block; those released by deadline.
+        waiting = [(0, -(-total // parts[name]), str(name), 0, name) for name in left]
+        ready: list[tuple] = []
+        slot = 0
+        while True:
+            while waiting and waiting[0][0] <= slot:
+                heapq.heappush(ready, heapq.heappop(waiting)[1:])
+            _, text, block, name = heapq.heappop(ready)
+            yield name
+            slot, block = slot + 1, block + 1
+            left[name] -= 1
             if not left[name]:
                 del left[name]
-        start += length
-    return rows
+                break
+            release, deadline = block * total // parts[name], -(-(block + 1) * total // parts[name])
+            heapq.heappush(waiting, (max(slot, release), deadline, text, block, name))
+    for name, count in left.items():
+        for _ in range(count):
+            yield name
+
+
+def schedule(blocks: Mapping[object, int], weights: Mapping[object, float]) -> Iterator[tuple[object, int, list[int]]]:
+    """Slots of all blocks, as (source, number of the row within the source, slots)."""
+    held: dict[object, list[int]] = {name: [] for name in blocks}
+    done = dict.fromkeys(blocks, 0)
+    for slot, name in enumerate(turns(blocks, weights)):
+        held[name].append(slot)
+        if len(held[name]) == ROW_BLOCKS:
+            yield name, done[name], held[name]
+            held[name] = []
+            done[name] += 1
+    yield from ((name, done[name], slots) for name, slots in held.items() if slots)
 
 
 def mix_sources(
@@ -92,8 +89,8 @@ def mix_sources(
 
     A NULL source is a source of its own. NULL texts count as empty and lie next to their
     neighbours, repeated rows next to each other. Equal positions belong to empty texts. Existing
-    columns ``slot`` and ``position`` are replaced; an empty table stays empty. The driver holds one
-    row per source and a schedule of a few thousand slots.
+    columns ``slot`` and ``position`` are replaced; an empty table stays empty. The driver holds a few
+    rows per source and one part of the schedule, which is stored under the checkpoint folder.
     """
     spark = docs.sparkSession
     columns = [name for name in docs.columns if name not in ("slot", "position")]
@@ -116,10 +113,14 @@ def mix_sources(
         given = {"" if name is None else f"={name}": weight for name, weight in weights.items() if weight > 0}
         targets = {key: given.get(key, min(given.values(), default=1)) for key in sizes}
     blocks = {key: max(1, -(-size // block_chars)) for key, size in sizes.items()}
-    turns = spark.createDataFrame(
-        schedule(blocks, targets),
-        "_key string, _first long, _end long, _start long, _period long, _slots array<int>",
-    )
+    folder = f"{scratch_folder(spark, 'source-mixture')}/slots"
+    kind = "_key string, _row long, _slots array<long>"
+    parts = schedule(blocks, targets)
+    while part := list(islice(parts, PART_ROWS)):
+        spark.createDataFrame(part, kind).coalesce(1).write.mode("append").parquet(folder)
+    if not blocks:
+        spark.createDataFrame([], kind).write.parquet(folder)
+    slots = spark.read.schema(kind).parquet(folder)
     last = spark.createDataFrame(list(blocks.items()), "_key string, _blocks long")
 
     own = Window.partitionBy("_key", "_range").orderBy("_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,13 +130,10 @@ def mix_sources(
         .join(F.broadcast(last), "_key")
         .withColumn("_block", F.least(F.floor(F.col("_text_at") / block_chars), F.col("_blocks") - 1))
     )
-    # The schedule has a row per source and change of weights, whatever the size of the corpus.
-    turn = F.col("_block") - F.col("_first")
-    share = F.size("_slots")
-    slot = F.col("_start") + F.floor(turn / share) * F.col("_period") + F.get("_slots", (turn % share).cast("int"))
     return (
-        placed.join(F.broadcast(turns.withColumnRenamed("_key", "_turn_key")), (F.col("_key") == F.col("_turn_key")) & (F.col("_block") >= F.col("_first")) & (F.col("_block") < F.col("_end")))
-        .withColumn("slot", slot)
+        placed.withColumn("_row", F.floor(F.col("_block") / ROW_BLOCKS))
+        .join(slots, ["_key", "_row"])
+        .withColumn("slot", F.get("_slots", (F.col("_block") % ROW_BLOCKS).cast("int")))
         .withColumn("position", F.col("slot") * block_chars + F.col("_text_at") - F.col("_block") * block_chars)
         .select(*columns, "slot", "position")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from creditmart.llm import toxicity, word_languages
 from creditmart.llm.components import connected_components
 from creditmart.llm.near_copies import near_copy_groups
 from creditmart.llm.repeated_passages import remove_repeated_passages
-from creditmart.llm.source_mixing import mix_sources, one_period, whole_shares
+from creditmart.llm.source_mixing import mix_sources, schedule, turns
 from creditmart.llm.text_likelihood import text_likelihood
 
 SCHEMA = "doc_id long, text string, source string, id string, key string"
@@ -98,12 +99,18 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_schedule_stays_within_a_block_of_the_weights():
-    shares = whole_shares({"a": 0.5, "b": 0.31, "c": 0.17, "d": 0.02}, 500)
-    slots = one_period(shares)
-    assert sorted(x for each in slots.values() for x in each) == list(range(500))
-    for name, own in slots.items():
-        for t in range(500):
-            assert abs(sum(x <= t for x in own) - shares[name] * (t + 1) / 500) < 1
+    """Over many thousand slots, also for weights that are no round fractions."""
+    for weights in ({"a": 0.9, "b": 0.1}, {"a": 0.5, "b": 0.31, "c": 0.17, "d": 0.02}, {k: (k + 1) ** 0.5 for k in range(7)}):
+        total, seen = math.fsum(weights.values()), dict.fromkeys(weights, 0)
+        for slot, name in enumerate(islice(turns(dict.fromkeys(weights, 10**6), weights), 20_000), 1):
+            seen[name] += 1
+            assert all(abs(seen[x] - weights[x] / total * slot) < 1 for x in weights)
+
+
+def test_schedule_has_every_slot_once():
+    rows = list(schedule({"a": 3000, "b": 10, "c": 0, None: 1500}, {"a": 2, "b": 1, "c": 1, None: 0.5}))
+    assert sorted(slot for _, _, slots in rows for slot in slots) == list(range(4510))
+    assert [(number, len(slots)) for name, number, slots in rows if name == "a"] == [(0, 1024), (1, 1024), (2, 952)]
 
 
 def test_mixture_places_every_document_once(spark):
