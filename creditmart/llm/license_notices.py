@@ -19,11 +19,17 @@ from creditmart.llm.words import LOWER_WORDS, text_slices
 
 @dataclass(frozen=True)
 class Notice:
-    """Words to look for, in lower case without punctuation, and how many edits they may have."""
+    """Words to look for, in lower case without punctuation, and how many edits they may have.
+
+    ``ending`` are the words that tell the licence from its relatives: they follow letter by letter.
+    None of ``unless`` may come next, as it would name another licence.
+    """
 
     label: str
     words: str
     edits: int = 0
+    ending: str = ""
+    unless: tuple[str, ...] = ()
 
 
 #: Names that decide a licence by themselves when their words stand next to each other.
@@ -41,7 +47,9 @@ LICENSE_NOTICES = (
     Notice("gpl", "this program is free software you can redistribute it and or modify it", 5),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 6),
     Notice("mpl", "subject to the terms of the mozilla public license", 4),
-    Notice("cc by nc", "licensed under cc by nc", 2),
+    Notice("cc by nc", "licensed under", 2, "cc by nc"),
+    Notice("cc by sa", "licensed under", 2, "cc by sa"),
+    Notice("cc by", "licensed under", 2, "cc by", ("nc", "sa", "nd")),
     Notice("cc by", "creative commons attribution", 2),
     Notice("public domain", "released into the public domain", 2),
 )
@@ -59,12 +67,20 @@ class NoticeSearch:
             count = notice.edits + 1
             cuts = [len(target) * k // count for k in range(count + 1)]
             pieces = [(target[a:b], a) for a, b in zip(cuts, cuts[1:])]
-            pattern = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(target, literal_spaces=True), notice.edits))
-            self.plans.append((named, notice, len(target), pieces, pattern))
+            pattern = rb"(?b)(?:%s){e<=%d}" % (regex.escape(target, literal_spaces=True), notice.edits)
+            length = len(target)
+            if notice.ending:
+                # The ending is never misspelt, so it is the one piece to search for.
+                ending = f" {notice.ending}".encode()
+                pieces = [(ending + b" ", length)]
+                pattern += regex.escape(ending, literal_spaces=True) + rb"(?= )"
+                length += len(ending)
+            self.plans.append((named, notice, length, pieces, regex.compile(pattern)))
 
     def find(self, text: bytes) -> Iterator[tuple[str, int, int, int, bool]]:
         """(label, first word, word after the last, edits, named) in ``text``, spaced words."""
         for named, notice, length, pieces, pattern in self.plans:
+            others = tuple(f" {word} ".encode() for word in notice.unless)
             windows = []
             for piece, offset in pieces:
                 at = text.find(piece)
@@ -72,15 +88,19 @@ class NoticeSearch:
                     start = max(0, at - offset - notice.edits)
                     windows.append((start, at - offset + length + notice.edits))
                     at = text.find(piece, at + 1)
-            done = -1
+            done = 0
             for start, end in sorted(windows):
                 if not notice.edits:
                     match = (start, end, 0)
-                elif start < done or not (found := pattern.search(text, start, end)):
-                    continue
                 else:
+                    # Windows of neighbouring notices overlap, so the search goes on from the last match.
+                    start = max(start, done)
+                    if end - start < length - notice.edits or not (found := pattern.search(text, start, end)):
+                        continue
                     match = (*found.span(), sum(found.fuzzy_counts))
-                done = match[1]
+                    done = match[1]
+                    if others and text.startswith(others, done):
+                        continue
                 first = text.count(b" ", 0, match[0] + 1) - 1
                 yield notice.label, first, text.count(b" ", 0, match[1] - 1), match[2], named
 

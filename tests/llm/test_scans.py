@@ -49,6 +49,21 @@ def test_license_names_and_misspelt_notices(spark):
     assert find_license_notices(table(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_creative_commons_variants_and_notices_back_to_back(spark):
+    texts = [
+        "Licensed under CC BY 4.0.",
+        "Licenced under CC-BY-SA 4.0",
+        "licensed under cc by-nc 4.0",
+        "licensed under CC BY",
+        "Released into the public domain. " * 5,
+        "licensed under cc by " * 3,
+    ]
+    rows = {r.doc_id: [(x.label, x.first_word, x.end_word) for x in r.found] for r in find_license_notices(table(spark, texts)).collect()}
+    assert [rows[k] for k in range(4)] == [[("cc by", 0, 4)], [("cc by sa", 0, 5)], [("cc by nc", 0, 5)], [("cc by", 0, 4)]]
+    assert rows[4] == [("public domain", 5 * k, 5 * k + 5) for k in range(5)]
+    assert rows[5] == [("cc by", 4 * k, 4 * k + 4) for k in range(3)]
+
+
 def test_benchmark_runs_match_a_plain_search(spark):
     items = ["one two three four five six", "five six", "zig", None, "", "three four five six one two"]
     texts = [*ODD, "Zig zag one, two three four!", "one two three four five six one two three", "five six five six", "two three four five"]
