@@ -9,13 +9,16 @@ pair names a bucket of patterns that end in it, and a direct comparison of the w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.words import LOWER_WORDS, text_slices
+from creditmart.sources.workspace import scratch_folder
 
 #: Benchmark text searched for in one scan. Larger benchmarks take several scans.
 BLOCK_BYTES = 4 << 20
@@ -125,8 +128,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, list[bytes]]]]:
     yield block
 
 
-def _scan(docs: DataFrame, block: list[tuple[object, list[bytes]]], window: int) -> DataFrame:
-    """Per document: its words, matched runs of words, and the matching items of one block."""
+def _scan(docs: DataFrame, block: list[tuple[object, list[bytes]]], window: int) -> tuple[DataFrame, Broadcast]:
+    """Per row: its words, matched runs of words, and the matching items of one block.
+
+    Also returns the broadcast tables of the block, to be released when the scan is done.
+    """
     names = [str(item) for item, _ in block]
     matcher = Matcher([(k, words) for k, (_, words) in enumerate(block)], window)
     tables = docs.sparkSession.sparkContext.broadcast(matcher.plain())
@@ -141,18 +147,45 @@ def _scan(docs: DataFrame, block: list[tuple[object, list[bytes]]], window: int)
                 runs.append(search(words))
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column("row"),
                     batch.column("doc_id"),
                     pa.array(counts, pa.int64()),
                     pa.array([x[0] for x in runs], pa.list_(pa.int32())),
                     pa.array([x[1] for x in runs], pa.list_(pa.int32())),
                     pa.array([[names[k] for k in x[2]] for x in runs], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "starts", "ends", "items"],
+                ["row", "doc_id", "n_words", "starts", "ends", "items"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {id_type}, n_words long, starts array<int>, ends array<int>, items array<string>"
+    found = docs.select("row", "doc_id", "text").mapInArrow(
+        scan, f"row long, doc_id {id_type}, n_words long, starts array<int>, ends array<int>, items array<string>"
+    )
+    return found, tables
+
+
+def _scan_blocks(docs: DataFrame, blocks: Iterator[list[tuple[object, list[bytes]]]], window: int) -> DataFrame:
+    """Scan for one block after the other and put the hits of every row together.
+
+    Rows keep a stored number, since their doc_id may be NULL or repeated.
+    """
+    spark = docs.sparkSession
+    folder = scratch_folder(spark, "benchmark-overlap")
+    docs.write.option("compression", "zstd").parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    for number, block in enumerate(blocks):
+        found, tables = _scan(texts, block, window)
+        # The first scan has every row, the others only add hits.
+        found = found.where("size(starts) > 0") if number else found
+        found.write.mode("append").parquet(f"{folder}/found")
+        tables.destroy()
+    return (
+        spark.read.parquet(f"{folder}/found")
+        .groupBy("row")
+        .agg(
+            *(F.first(name).alias(name) for name in ("doc_id", "n_words")),
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends", "items")),
+        )
     )
 
 
@@ -166,17 +199,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     (ids of the occurring items as text, sorted).
 
     NULL or empty texts have no words and no hits; items without words or without item_id never
-    occur. Rows that repeat a doc_id must repeat its text. An empty benchmark finds nothing.
+    occur. Every row is judged by itself, whatever its doc_id. An empty benchmark finds nothing. Of a
+    benchmark that takes several scans, the driver holds two blocks at most.
     """
-    scans = [_scan(docs, block, window) for block in _blocks(benchmark)]
-    found = scans[0]
-    if len(scans) > 1:
-        # Every scan has each document once, with the hits of its own block.
-        for scan in scans[1:]:
-            found = found.unionByName(scan)
-        found = found.groupBy("doc_id", "n_words").agg(
-            *(F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends", "items"))
-        )
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    blocks = list(islice(_blocks(benchmark), 2))
+    if len(blocks) == 1:
+        found, _ = _scan(numbered, blocks[0], window)
+    else:
+        del blocks
+        found = _scan_blocks(numbered, _blocks(benchmark), window)
     runs = F.array_sort(F.arrays_zip("starts", "ends"))
     covered = F.aggregate(
         runs,

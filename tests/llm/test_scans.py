@@ -86,6 +86,17 @@ def test_benchmark_runs_match_a_plain_search(spark):
     assert benchmark_overlap(table(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmarks_of_several_blocks_keep_rows_apart(spark, monkeypatch):
+    """Rows share a doc_id, or have none, and have equally many words."""
+    monkeypatch.setattr("creditmart.llm.benchmark_overlap.BLOCK_BYTES", 10)
+    benchmark = spark.createDataFrame([(k, x) for k, x in enumerate(["one two three", "four five six", "seven eight"])], "item_id int, text string")
+    texts = ["one two three", "four five six", "seven eight nine", "zig zag zog"]
+    docs = spark.createDataFrame([(key, text) for key in (7, None) for text in texts], "doc_id long, text string")
+    rows = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in benchmark_overlap(docs, benchmark, window=4).collect()]
+    wanted = [(key, 3, *x) for key in (7, None) for x in ((3, ["0"]), (3, ["1"]), (2, ["2"]), (0, []))]
+    assert sorted(rows, key=str) == sorted(wanted, key=str)
+
+
 def test_line_cleaning_measures(spark):
     texts = [*ODD, "home | news | about | contact\n" + "plain words make a plain sentence here. " * 3, "# * % & | < > $ #\n" * 12]
     rows = {r.doc_id: r for r in clean_lines(table(spark, texts)).collect()}
