@@ -33,9 +33,9 @@ _FACTORS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32) | np.uint32
 _SHIFTS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
 _SIGNATURE = [f"s{k}" for k in range(_FUNCTIONS // 32)]
 _LOW_BITS = 0x5555555555555555
-#: Candidates are dropped when their estimate is this far below the wanted similarity; at a
-#: similarity of 0.8 the estimate's standard deviation is 0.042.
-ESTIMATE_MARGIN = 0.16
+#: Candidates are dropped when their estimate is this far below the wanted similarity. A pair at a
+#: similarity of 0.8 is lost that way with probability 1.4e-8, less than the band keys lose.
+ESTIMATE_MARGIN = 0.26
 #: Rounds with one partner per key before all pairs that are still open.
 HUB_ROUNDS = 2
 #: Texts of one tile of the comparison, on each of its two sides.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditmart.llm import toxicity, word_languages
 from creditmart.llm.components import connected_components
-from creditmart.llm.near_copies import near_copy_groups
+from creditmart.llm.near_copies import _FUNCTIONS, BANDS, ESTIMATE_MARGIN, ROWS, near_copy_groups
 from creditmart.llm.repeated_passages import remove_repeated_passages
 from creditmart.llm.source_mixing import mix_sources, schedule, turns
 from creditmart.llm.text_likelihood import text_likelihood
@@ -83,6 +83,18 @@ def test_near_copy_groups_equal_all_pairs(spark):
     assert near_copy_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_estimates_lose_no_more_pairs_than_band_keys():
+    """At the wanted similarity, where both lose most."""
+    wanted = 0.8
+    unequal = 0.75 * (1 - wanted)  # two-bit minima are also equal by chance
+    lost = sum(
+        math.comb(_FUNCTIONS, k) * unequal**k * (1 - unequal) ** (_FUNCTIONS - k)
+        for k in range(_FUNCTIONS + 1)
+        if (1 - k / _FUNCTIONS - 0.25) / 0.75 < wanted - ESTIMATE_MARGIN
+    )
+    assert lost < (1 - wanted**ROWS) ** BANDS
+
+
 def test_groups_are_complete_after_rounds_with_single_partners(spark):
     """Rounds that compare each text with one partner only must end with every pair covered."""
     base = made_up_text(1, 80)
