@@ -17,6 +17,7 @@ from creditmart.llm.license_notices import find_license_notices
 from creditmart.llm.line_cleaning import clean_lines
 from creditmart.llm.near_copies import near_copy_groups
 from creditmart.llm.repeated_passages import remove_repeated_passages
+from creditmart.llm.sequence_packing import pack_documents
 from creditmart.llm.source_mixing import mix_sources
 from creditmart.llm.text_likelihood import text_likelihood
 from creditmart.llm.token_files import read_token_index, write_token_files
@@ -24,6 +25,8 @@ from creditmart.sources.workspace import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+#: Ends a document inside a packed sequence.
+SEPARATOR_ID = 0
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -128,3 +131,11 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place and checksum of every piece of a document in training sequences of 2048 tokens."""
+    packed = pack_documents(_table(spark, source_dir, "documents"), tokenizer_json(), SEPARATOR_ID, capacity=2048)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -43,6 +43,10 @@ class _Powers:
     def __init__(self, base: int):
         self.base, self.up, self.down = base, np.ones(1, np.uint64), np.ones(1, np.uint64)
 
+    def __reduce__(self) -> tuple:
+        """Functions that are sent to the executors leave the tables behind."""
+        return type(self), (self.base,)
+
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, 2 * len(self.up))
