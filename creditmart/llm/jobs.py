@@ -87,7 +87,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each document is toxic, from labels of four fifths of the labelled ones."""
     docs = _table(spark, source_dir, "documents")
     labels = _table(spark, source_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_on_sample(docs.select("doc_id", "text").join(labels.where(_fold() != 0), "doc_id"))
+    model = toxicity.fit_on_sample(docs, labels.where(_fold() != 0))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -1,16 +1,20 @@
 """Groups of near-copies, by b-bit MinHash.
 
-Every document becomes the set of its word shingles. Minima of 128 hash functions over the set give
-32 band keys of four minima each; documents that share a key are candidates. A pair with similarity
-0.8 shares no key with probability 5e-8. Two bits of each minimum are kept, packed into four longs.
-Counting equal bit pairs and correcting for chance equality estimates the similarity, which drops
-hopeless candidates before any text moves. The rest is confirmed on the full shingle sets.
+Every document becomes the set of its word shingles. Minima of 330 hash functions over the set give
+55 band keys of six minima each; documents that share a key are candidates. A pair with similarity
+0.8 shares no key with probability 6e-8, and one with similarity 0.3 shares one with probability 0.04.
+Two bits of 128 minima are kept, packed into four longs. Counting equal bit pairs and correcting for
+chance equality estimates the similarity, which drops hopeless candidates before any text moves. The
+rest is confirmed on the full shingle sets.
 
 Groups can hold a large share of all documents, so pairs within a group are not listed. Documents
 with equal sets are joined first, by a hash of the set. In each round every document is compared
 with one member per shared key, chosen anew each time, unless both are already connected. These
-rounds find nearly all links. Then all pairs that are still unconnected are compared, which makes
-the components complete.
+rounds find nearly all links.
+
+What is left are documents that share keys but not a component. They are compared by their rare
+shingles, which makes the components complete: two sets that are similar enough have one of their
+rarest in common, and documents that only go back to the same template do not.
 """
 
 from __future__ import annotations
@@ -19,27 +23,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
 from creditmart.llm.words import SPACE, find_words, mix, run_hashes, text_slices, within
 from creditmart.sources.workspace import scratch_folder
 
-BANDS, ROWS = 32, 4
-_FUNCTIONS = BANDS * ROWS
+BANDS, ROWS = 55, 6
+#: Minima of which two bits are kept.
+_FUNCTIONS = 128
 _random = np.random.default_rng(5489)
-_FACTORS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
+_FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 _SIGNATURE = [f"s{k}" for k in range(_FUNCTIONS // 32)]
 _LOW_BITS = 0x5555555555555555
 #: Candidates are dropped when their estimate is this far below the wanted similarity. A pair at a
 #: similarity of 0.8 is lost that way with probability 1.4e-8, less than the band keys lose.
 ESTIMATE_MARGIN = 0.26
-#: Rounds with one partner per key before all pairs that are still open.
+#: Rounds with one partner per key before the comparison by rare shingles.
 HUB_ROUNDS = 2
-#: Texts of one tile of the comparison, on each of its two sides.
-TILE_TEXTS = 1000
+#: Text of one tile of the comparison, on each of its two sides.
+TILE_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +74,7 @@ def _signatures(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.stack([np.add.reduceat(mix(values + np.uint64(k)), heads) for k in (1, 2)], axis=1)
     narrow = (values >> np.uint64(32)).astype(np.uint32)
     minima = np.stack([np.minimum.reduceat(narrow * a + b, heads) for a, b in zip(_FACTORS, _SHIFTS, strict=True)], axis=1)
-    bits = (mix(minima.astype(np.uint64)) & np.uint64(3)).reshape(len(heads), -1, 32)
+    bits = (mix(minima[:, :_FUNCTIONS].astype(np.uint64)) & np.uint64(3)).reshape(len(heads), -1, 32)
     packed = np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(heads), BANDS))
     for row in minima.reshape(len(heads), BANDS, ROWS).transpose(2, 0, 1):
@@ -138,7 +143,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     Texts are dealt to tiles by two hashes, one for each side of a pair. A text goes to each tile
     that has pairs of it once, however many pairs that are, and a tile's size is bounded.
     """
-    sides = max(1, -(-texts.count() // TILE_TEXTS))
+    sides = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TILE_BYTES
     tile = F.pmod(F.xxhash64("a"), F.lit(sides)) * sides + F.pmod(F.xxhash64("b"), F.lit(sides))
     tiled = pairs.withColumn("tile", tile)
     partners = tiled.groupBy("tile", F.col("a").alias("id")).agg(F.collect_list("b").alias("partners"))
@@ -199,20 +204,22 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(_sign(docs, shingle), "signed")
+    # Sets of documents without words are all alike, but no copies: they get a hash of their own.
+    own = F.when(F.col("n_shingles") > 0, F.col("set1")).otherwise(F.xxhash64("doc_id"))
+    signed = stored(_sign(docs, shingle).withColumn("set1", own), "signed")
     real = signed.where("n_shingles > 0 and doc_id is not null")
-    owners = real.groupBy("set1", "set2").agg(F.min("doc_id").alias("same_as"))
-    single = real.join(owners, ["set1", "set2"]).where("doc_id = same_as")
-    entries = single.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")).distinct()
+    owners = stored(real.groupBy("set1", "set2").agg(F.min("doc_id").alias("same_as")), "owners")
+    single = real.join(owners.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    entries = single.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    signatures = single.select(F.col("doc_id").alias("id"), *_SIGNATURE).distinct()
-    buckets = stored(entries.join(shared, "key").join(signatures, "id"), "buckets")
-    candidates = buckets.select("id").distinct()
-    texts = stored(
-        docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id", "left_semi").dropDuplicates(["id"]),
-        "texts",
+    buckets = stored(entries.join(shared, "key"), "buckets")
+    candidates = stored(
+        single.select(F.col("doc_id").alias("id"), *_SIGNATURE)
+        .join(buckets.select("id").distinct(), "id")
+        .join(docs.select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"]), "id"),
+        "candidates",
     )
-    groups = _connect(buckets, texts, shingle, percent, stored)
+    groups = _connect(buckets, candidates, shingle, percent, stored)
     return (
         signed.join(owners, ["set1", "set2"], "left")
         .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
@@ -225,36 +232,63 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     )
 
 
-def _connect(buckets: DataFrame, texts: DataFrame, shingle: int, percent: int, stored) -> DataFrame:
+def _rare_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar enough, by their rarest shingles.
+
+    Shingles of a set are put in order from rare to common. If two sets are similar enough, the first
+    one they share is among the first ``100 - percent`` hundredths of both, and enough follow it.
+    ``docs`` has ``id``, ``component`` and ``text``.
+    """
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            values, first = shingle_sets(batch.column("text"), length)
+            sizes = np.diff(first)
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            columns = [batch.column("id").take(owner), batch.column("component").take(owner)]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(np.repeat(sizes, sizes)), pa.array(values.view(np.int64))], ["id", "component", "size", "shingle"]
+            )
+
+    shingles = docs.select("id", "component", "text").mapInArrow(explode, f"id {id_type}, component {id_type}, size long, shingle long")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle"))
+    rare = (
+        shingles.join(common, "shingle")
+        .withColumn("place", place)  # from 1; those that no other set has come first
+        .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    )
+    following = lambda side: F.col(f"{side}.size") - F.col(f"{side}.place") + 1
+    enough = F.least(following("l"), following("r")) * (100 + percent) >= percent * (F.col("l.size") + F.col("r.size"))
+    return (
+        rare.alias("l")
+        .join(rare.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component")) & enough)
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+        .distinct()
+    )
+
+
+def _connect(buckets: DataFrame, candidates: DataFrame, shingle: int, percent: int, stored) -> DataFrame:
     """(id, component) of the candidates, complete for all pairs that share a key."""
     likely = percent / 100 - ESTIMATE_MARGIN
-    groups = texts.select("id", F.col("id").alias("component"))
-    entries, step = buckets.count(), 0
-    while True:
+    texts = candidates.select("id", "text")
+    groups = candidates.select("id", F.col("id").alias("component"))
+    signatures = {x: candidates.select(F.col("id").alias(x), F.struct(*_SIGNATURE).alias(f"s{x}")) for x in ("a", "b")}
+    for step in range(HUB_ROUNDS + 1):
         # Keys whose documents are all connected are done with.
         named = buckets.join(groups, "id")
-        parts = named.groupBy("key", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(step)), "id")).alias("hub"))
-        keys = (
-            parts.groupBy("key")
-            .agg(
-                ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open_pairs"),
-                F.min("hub").getField("id").alias("hub"),
-            )
-            .where("open_pairs > 0")
-        )
-        keys = stored(keys, f"keys-{step}")
-        open_pairs = keys.agg(F.sum("open_pairs")).first()[0] or 0
-        if not open_pairs:
-            return groups
-        last = open_pairs <= 4 * entries or step == HUB_ROUNDS
-        named = named.join(keys, "key")
-        left = named.alias("l")
-        if last:
-            pairs = left.join(named.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")) & (estimated_similarity("l", "r") >= likely))
+        chosen = F.min(F.struct(F.xxhash64("id", F.lit(step)).alias("at"), "id", "component")).alias("hub")
+        keys = named.groupBy("key").agg(chosen, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        buckets = stored(named.join(keys.select("key", "hub"), "key").select("id", "key", "component", "hub"), f"open-{step}")
+        if buckets.isEmpty():
+            break
+        if step < HUB_ROUNDS:
+            pairs = buckets.where("component != hub.component").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
         else:
-            hubs = named.where("id = hub")
-            pairs = left.join(hubs.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") != F.col("r.component")) & (estimated_similarity("l", "r") >= likely))
-        pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+            pairs = _rare_pairs(buckets.select("id", "component").distinct().join(texts, "id"), shingle, percent)
+        pairs = pairs.join(signatures["a"], "a").join(signatures["b"], "b").where(estimated_similarity("sa", "sb") >= likely).select("a", "b")
         links = stored(_confirm(pairs, texts, shingle, percent), f"links-{step}")
         of = {x: groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in ("a", "b")}
         merged = connected_components(links.join(of["a"], "a").join(of["b"], "b").select(F.col("ca").alias("a"), F.col("cb").alias("b")))
@@ -262,6 +296,5 @@ def _connect(buckets: DataFrame, texts: DataFrame, shingle: int, percent: int, s
             groups.join(merged.withColumnRenamed("a", "component"), "component", "left").select("id", F.coalesce("b", "component").alias("component")),
             f"groups-{step}",
         )
-        if last:
-            return groups
-        step += 1
+        buckets = buckets.select("id", "key")
+    return groups

@@ -21,6 +21,19 @@ def distinct_sample(texts: DataFrame, rows: int) -> DataFrame:
     return found.orderBy("_at", *labels).select(*texts.columns)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``rows`` distinct (text, label) pairs at most, for labels that name documents by ``doc_id``.
+
+    Only ids and hashes are joined and sorted; the texts chosen are then picked where they lie.
+    """
+    at = F.xxhash64("text").alias("_at")
+    known = labels.where("label is not null").select("doc_id", "label")
+    pairs = docs.select("doc_id", at).join(known, "doc_id").groupBy("_at", "label").agg(F.min("doc_id").alias("doc_id"))
+    chosen = pairs.orderBy("_at", "label").limit(rows)
+    found = docs.select("doc_id", "text", at).join(F.broadcast(chosen), ["doc_id", "_at"])
+    return found.select("_at", "text", "label").distinct().orderBy("_at", "label").drop("_at")
+
+
 def distinct_sample_each(texts: DataFrame, label: str, rows: int, words: int) -> DataFrame:
     """``rows`` distinct texts at most for each value of ``label``, cut by ``stretches``."""
     hashed = texts.select("text", label, F.xxhash64("text").alias("_at"))

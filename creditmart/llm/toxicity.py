@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.samples import distinct_sample
+from creditmart.llm.samples import labelled_sample
 from creditmart.llm.words import _BYTE_VALUES, PUNCTUATION, find_words, run_hashes, text_slices
 
 BUCKETS = 1 << 20
 #: Labelled texts that a model is fitted to, at most.
 TRAINING_ROWS = 12_000
-TERMS = 1024
+#: Terms of a model that tell the classes apart by themselves, and frequent terms tried in pairs.
+TERMS, PAIRED = 1024, 1024
 FACTORS = 8
 
 
@@ -36,6 +37,33 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms, np.concatenate([doc, doc])
 
 
+def telling_pairs(doc: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Frequent terms that tell the classes apart together with another one, if not by themselves.
+
+    ``doc`` and ``terms`` are distinct pairs. For all pairs of the ``PAIRED`` most frequent terms, the
+    products of their centred occurrences are correlated with the labels.
+    """
+    count, spread = len(labels), labels.std()
+    share = np.bincount(terms, minlength=BUCKETS) / max(count, 1)
+    frequent = np.argsort(-share * (1 - share), kind="stable")[:PAIRED]
+    frequent = frequent[share[frequent] * (1 - share[frequent]) * count > 20]
+    if not len(frequent) or not spread:
+        return np.zeros(0, np.int64)
+    number = np.full(BUCKETS, -1)
+    number[frequent] = np.arange(len(frequent))
+    column, mean = number[terms], share[frequent].astype(np.float32)
+    signal = np.zeros((len(frequent), len(frequent)), np.float32)
+    for start in range(0, count, 2000):
+        error = (labels[start : start + 2000] - labels.mean()) / spread
+        mine = (column >= 0) & (doc >= start) & (doc < start + 2000)
+        there = np.zeros((len(error), len(frequent)), np.float32)
+        there[doc[mine] - start, column[mine]] = 1
+        there = (there - mean) / np.sqrt(mean * (1 - mean))
+        signal += (there * error.astype(np.float32)[:, None]).T @ there
+    np.fill_diagonal(signal, 0)
+    return frequent[(np.abs(signal) / np.sqrt(count)).max(axis=1) > 7]
+
+
 @dataclass
 class FactorizationMachine:
     """Weights of the terms that a model uses; every other term counts nothing."""
@@ -68,8 +96,9 @@ class FactorizationMachine:
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, decay: float = 2e-4) -> FactorizationMachine:
     """Fit a machine to labelled texts (0 or 1) by gradient steps on the logistic loss.
 
-    It uses the terms whose share differs most surely between the two classes. With no texts, or
-    with one class only, it knows no term and its bias gives the share of that class.
+    It uses the terms whose share differs most surely between the two classes, and those that do so
+    in a pair with another term. With no texts, or with one class only, it knows no term and its bias
+    gives the share of that class.
     """
     count = len(labels)
     rate = (labels.sum() + 0.5) / (count + 1)
@@ -87,7 +116,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, decay: float = 2e
     surprise = np.abs(toxic - with_term * mean) / np.sqrt(with_term * mean * (1 - mean) + 1)
     surprise[with_term < 3] = 0
     chosen = np.argsort(-surprise, kind="stable")[:TERMS]
-    chosen = np.sort(chosen[surprise[chosen] > 4])
+    chosen = np.union1d(chosen[surprise[chosen] > 4], telling_pairs(doc, terms, labels))
     random = np.random.default_rng(7)
     model = FactorizationMachine(chosen, bias, np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), FACTORS)))
     if not len(chosen):
@@ -115,13 +144,14 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, decay: float = 2e
     return model
 
 
-def fit_on_sample(labelled: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
+def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Fit to ``rows`` distinct labelled texts at most, spread evenly by a hash of the text.
 
-    ``labelled`` needs ``text`` and ``label`` (0 or 1); rows with a NULL label are left out.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``label`` (0 or 1); rows
+    with a NULL label are left out.
     """
-    known = labelled.where("label is not null").select("text", F.col("label").cast("double").alias("label"))
-    table = distinct_sample(known, rows).toArrow().combine_chunks()
+    known = labels.select("doc_id", F.col("label").cast("double").alias("label"))
+    table = labelled_sample(docs, known, rows).toArrow().combine_chunks()
     texts = table.column("text").combine_chunks()
     return fit(texts, table.column("label").to_numpy())
 

@@ -148,6 +148,19 @@ def test_factorization_machine_learns_a_pair_that_no_single_word_gives_away():
     assert ((margins > 0) == np.array(labels[900:])).mean() > 0.97
 
 
+def test_factorization_machine_finds_pairs_of_words_that_say_nothing_alone():
+    """Made-up labels: 1 where exactly one of two words occurs, so that neither tells by itself."""
+    pick, texts, labels = random.Random(2), [], []
+    for k in range(2500):
+        first, second = pick.random() < 0.5, pick.random() < 0.5
+        texts.append(" ".join([*made_up_text(k, 20), *["lout"] * first, *["group"] * second]))
+        labels.append(float(first != second))
+    model = toxicity.fit(pa.array(texts[:2000]), np.array(labels[:2000]))
+    terms, doc = toxicity.hashed_terms(pa.array(texts[2000:]))
+    margins, _ = model.margins(*model.pairs(terms, doc, model.numbering()), 500)
+    assert ((margins > 0) == np.array(labels[2000:])).mean() > 0.97
+
+
 def test_toxicity_of_odd_rows(spark):
     model = toxicity.fit(pa.array([], pa.string()), np.zeros(0))
     docs = table(spark, [None, "", "x"])

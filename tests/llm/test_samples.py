@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from creditmart.llm.samples import distinct_sample, distinct_sample_each
+from creditmart.llm.samples import distinct_sample, distinct_sample_each, labelled_sample
 
 
 def test_copies_take_one_place_of_a_sample(spark):
@@ -22,3 +22,11 @@ def test_long_texts_are_sampled_from_all_over(spark):
     assert texts[0] == "short text"
     assert len(places) == 300
     assert {k // 500 for k in places} == set(range(10))
+
+
+def test_labelled_sample_has_each_text_and_label_once(spark):
+    docs = spark.createDataFrame([(k, f"text {k % 7}" if k % 9 else None) for k in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2 if k % 5 else None) for k in range(0, 300, 3)], "doc_id long, label int")
+    expected = {(f"text {k % 7}" if k % 9 else None, k % 2) for k in range(0, 200, 3) if k % 5}
+    assert sorted(map(tuple, labelled_sample(docs, labels, 1000).collect()), key=str) == sorted(expected, key=str)
+    assert labelled_sample(docs, labels, 4).count() == 4
