@@ -37,31 +37,47 @@ def _side_columns(side: str) -> list[str]:
     return columns
 
 
+def joined_customers(attributes: DataFrame, financials: DataFrame) -> DataFrame:
+    """Joined (attributes, financials) pairs with the columns the feature store is made from."""
+    left = attributes.select("Customer_ID", *_side_columns(S.ATTRIBUTES))
+    right = financials.select("Customer_ID", *_side_columns(S.FINANCIALS))
+    return customer_join(left, right)
+
+
 def feature_store(
     attributes: DataFrame,
-    financials: DataFrame,
+    financials: DataFrame | None,
     vocabulary: Mapping[str, Sequence[str]] = S.FEATURE_VOCABULARY,
 ) -> DataFrame:
     """One numeric, one-hot-encoded row per joined (attributes, financials) pair.
 
     Columns: ``Customer_ID``, the 14 numerics with their declared types (credit age in months is
     named ``Credit_History_Age``), then one integer indicator per vocabulary category. NULL, the
-    base category and unlisted values encode as all zeros; NULL numerics stay NULL.
+    base category and unlisted values encode as all zeros; NULL numerics stay NULL. Without
+    ``financials``, the first table is what ``joined_customers`` returned.
     """
-    left = attributes.select("Customer_ID", *_side_columns(S.ATTRIBUTES))
-    right = financials.select("Customer_ID", *_side_columns(S.FINANCIALS))
-    joined = customer_join(left, right)
+    joined = attributes if financials is None else joined_customers(attributes, financials)
     numerics = [
         F.col(source).cast(data_type).alias(name) for name, source, data_type in S.FEATURE_NUMERICS
     ]
     return joined.select("Customer_ID", *numerics, *one_hot_columns(vocabulary))
 
 
-def stack_categoricals(attributes: DataFrame, financials: DataFrame) -> DataFrame:
-    """Long ``(column, value)`` rows of the four categorical columns, NULL values dropped."""
+def row_indicators(store: DataFrame) -> DataFrame:
+    """A stored feature store with its indicators as one list per row: those that are 1, in order."""
+    fixed = ["Customer_ID", *(name for name, _, _ in S.FEATURE_NUMERICS)]
+    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in store.columns[len(fixed):]}
+    named = [F.when(value == 1, F.lit(name)) for name, value in quoted.items()]
+    return store.select(*fixed, F.array_compact(F.array(*named)).cast("array<string>").alias("indicators"))
+
+
+def stack_categoricals(attributes: DataFrame, financials: DataFrame | None = None) -> DataFrame:
+    """Long ``(column, value)`` rows of the four categorical columns, NULL values dropped.
+
+    Without ``financials``, the first table has all four."""
     frames = []
     for column, side in CATEGORICAL_SOURCES.items():
-        source = attributes if side == S.ATTRIBUTES else financials
+        source = attributes if financials is None or side == S.ATTRIBUTES else financials
         frames.append(
             source.select(F.lit(column).alias("column"), F.col(column).alias("value")).filter(
                 F.col("value").isNotNull()
@@ -85,21 +101,22 @@ def category_vocabulary(attributes: DataFrame, financials: DataFrame) -> DataFra
 
 def fit_vocabulary(
     attributes: DataFrame,
-    financials: DataFrame,
+    financials: DataFrame | None = None,
     bases: Mapping[str, str] = S.BASE_CATEGORY,
-    limit: int = 1000,
+    limit: int | None = None,
 ) -> dict[str, tuple[str, ...]]:
     """Learn the indicator vocabulary from the data: each column's sorted observed categories,
     its base category left out.
 
-    The vocabulary becomes output columns, so it must be small. Distinct counts are computed
-    first and a column with more than ``limit`` categories raises ``ValueError`` before any
-    category list is brought to the driver.
+    The vocabulary becomes output columns, so it must be small. With a ``limit``, distinct counts
+    are computed first and a column with more categories raises ``ValueError`` before any category
+    list is brought to the driver. Without ``financials``, the first table has all columns.
     """
     distinct = stack_categoricals(attributes, financials).distinct()
-    counts = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
-    sizes = {row["column"]: row["n"] for row in counts.collect()}
-    too_many = {column: n for column, n in sizes.items() if n > limit}
+    too_many = {}
+    if limit is not None:
+        counts = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+        too_many = {row["column"]: row["n"] for row in counts.where(F.col("n") > limit).collect()}
     if too_many:
         raise ValueError(f"too many categories to encode (limit {limit}): {too_many}")
     lists = distinct.groupBy("column").agg(F.sort_array(F.collect_list("value")).alias("categories"))

@@ -438,6 +438,17 @@ def _caps_below_fence(histogram: DataFrame, quartiles: DataFrame, k: float) -> D
     )
 
 
+def content_fingerprint(df: DataFrame, key: str) -> DataFrame:
+    """A row per ``key`` that tells whether two tables have the same rows there, repeats included.
+
+    The row count and two sums of row hashes do not depend on the order of rows and are added up
+    within tasks first. NULL and empty text give different hashes.
+    """
+    cells = [cell for name in df.columns for cell in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, optionally after sorting on a unique key for repeatable output."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -14,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from creditmart import schemas as S
 from creditmart.functions.calendar import as_date
-from creditmart.operators import curves, exploration, features, labels, profiling
+from creditmart.operators import curves, exploration, features, history, labels, ledger_checks, models, profiling
 from creditmart.operators.landing import snapshot_filter
 from creditmart.operators.silver import (
     clean_attributes,
@@ -121,6 +122,32 @@ def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return curves.delinquency_roll_rates(typed_ledger(spark, source_dir))
 
 
+def label_month_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well being 30 days late at each earlier age foretells lateness at instalment 10."""
+    return ledger_checks.label_month_outcomes(typed_ledger(spark, source_dir))
+
+
+def unlabelled_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans of the raw ledger without a sixth-month label, with the reason."""
+    return ledger_checks.unlabelled_loans(read_source(spark, source_dir, S.LOANS), _months())
+
+
+def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed ledger rows whose overdue amount does not follow from the previous instalment."""
+    landed = snapshot_filter(read_source(spark, source_dir, S.LOANS), _months())
+    return ledger_checks.ledger_reconciliation(landed)
+
+
+def early_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often labelled loans were bad that had been in the state of each loan still too young."""
+    return ledger_checks.early_warning(typed_ledger(spark, source_dir))
+
+
+def borrower_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the ledger knew about the borrower of each loan before it started."""
+    return ledger_checks.borrower_history(typed_ledger(spark, source_dir))
+
+
 def latest_snapshot_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five typed ledger rows of the newest snapshot month."""
     return profiling.latest_snapshot(typed_ledger(spark, source_dir), 5)
@@ -220,9 +247,11 @@ def label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_store_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts per stored month and definition, read back from the written label store."""
+    """Counts per stored month and definition, read back from the written label store, after showing
+    up to 20 of its rows."""
     mart = _written_label_store(spark, source_dir, "label_store_audit")
-    counts, _ = layers.audit_labels(spark, mart)
+    counts, sample = layers.audit_labels(spark, mart)
+    sample.show(20, truncate=False)
     return counts
 
 
@@ -498,6 +527,63 @@ def feature_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Models -------------------------------------------------------------------------------------------
+
+# Models are fitted to the labels before this date and judged on later ones.
+FITTED_BEFORE = dt.date(2025, 1, 1)
+
+
+def _fitted() -> Column:
+    return F.col("snapshot_date") < F.lit(FITTED_BEFORE)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _customer_features() -> list[str]:
+    return [name for name, _ in S.feature_store_layout() if name != "Customer_ID"]
+
+
+def point_in_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sixth-month label with the customer features known by its month."""
+    return history.point_in_time_features(
+        loan_labels_end_to_end(spark, source_dir), typed_attributes(spark, source_dir), typed_financials(spark, source_dir)
+    )
+
+
+def default_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each labelled loan is bad, from a model of the labels before 2025."""
+    rows = _stored(point_in_time_features(spark, source_dir), "default_probability")
+    scored = models.default_probability(rows, _customer_features(), _fitted())
+    return scored.select("loan_id", "Customer_ID", "snapshot_date", "label", "fitted", "probability")
+
+
+def feature_relevance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each customer and behaviour feature alone separates bad from good loans."""
+    behaviour = history.labels_with_clickstream(loan_labels_end_to_end(spark, source_dir), typed_clickstream(spark, source_dir))
+    customers = point_in_time_features(spark, source_dir)
+    return models.feature_relevance([(customers, _customer_features()), (behaviour, S.CLICKSTREAM_FEATURES)])
+
+
+def clickstream_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of default models with and without behaviour features, on fitted and on later labels."""
+    rows = history.labels_with_clickstream(point_in_time_features(spark, source_dir), typed_clickstream(spark, source_dir))
+    customer = _customer_features()
+    both = [*customer, *S.CLICKSTREAM_FEATURES]
+    return models.model_gain(_stored(rows, "clickstream_gain"), {"customer": customer, "both": both}, _fitted())
+
+
+def feature_store_fitted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored feature store with a column per category found, its indicators listed row by row."""
+    mart = _mart(spark, "feature_store_fitted")
+    for feed in S.CUSTOMER_FEEDS:
+        layers.type_customer_feed(mart, feed, read_source(spark, source_dir, feed))
+    return features.row_indicators(layers.build_fitted_feature_store(spark, mart))
+
+
 # Exploratory cleaning -----------------------------------------------------------------------------
 
 

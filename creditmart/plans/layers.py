@@ -15,7 +15,8 @@ Layout under one root folder (all names fixed)::
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,9 +26,10 @@ from pyspark.sql.types import DataType
 from creditmart import schemas as S
 from creditmart.functions.calendar import as_date, month_starts
 from creditmart.functions.delinquency import label_definition
-from creditmart.operators.features import feature_store
+from creditmart.operators.features import feature_store, fit_vocabulary, joined_customers
 from creditmart.operators.labels import label_grid, label_loans
 from creditmart.operators.landing import snapshot_filter
+from creditmart.operators.profiling import content_fingerprint
 from creditmart.operators.silver import (
     clean_attributes,
     clean_clickstream,
@@ -36,8 +38,10 @@ from creditmart.operators.silver import (
 )
 from creditmart.sources.feeds import read_feed
 from creditmart.sources.storage import (
+    LOAD,
     clear_months,
     observed_months,
+    observed_value,
     optional_scan,
     path_exists,
     read_snapshots,
@@ -47,11 +51,15 @@ from creditmart.sources.storage import (
     write_snapshots_replacing,
     write_table,
 )
+from creditmart.sources.workspace import scratch_folder
+
+LOG = logging.getLogger(__name__)
 
 BRONZE = {feed: f"bronze_{feed}" for feed in S.FEED_COLUMNS}
 SILVER = {feed: f"silver_{feed}" for feed in S.FEED_COLUMNS}
 LABEL_STORE = "gold_label_store"
 FEATURE_STORE = "gold_feature_store"
+FITTED_FEATURE_STORE = "gold_feature_store_fitted"
 ALL_TABLES = (*BRONZE.values(), *SILVER.values(), LABEL_STORE, FEATURE_STORE)
 
 SILVER_TYPES: dict[str, Mapping[str, DataType]] = {
@@ -95,6 +103,13 @@ def months_between(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
 # Bronze ------------------------------------------------------------------------------------------
 
 
+def _write_counted(df: DataFrame, table: str, write: Callable[[DataFrame], None]) -> None:
+    """Write a frame and log how many rows that were, counted during the write itself."""
+    counted = Observation()
+    write(df.observe(counted, F.count(F.lit(1)).alias("rows")))
+    LOG.info("landed %d rows in %s", observed_value(counted, "rows", 0), table)
+
+
 def land_dated_feed(
     mart: Mart,
     feed: str,
@@ -104,14 +119,19 @@ def land_dated_feed(
 ) -> DataFrame:
     """Land the first-of-month snapshots of ``months``; returns per-month row counts.
 
-    Months with no rows are not written, so an earlier landing of such a month stays in place.
+    Months with no rows are not written, so an earlier landing of such a month stays in place, and so
+    do rows that a stream landed in the same months.
     With ``rebalance`` (the default) rows are shuffled by month before writing, which gives
     evenly sized files even when late rows are scattered over the feed and one month is hot.
     When the feed already arrives as one month per file, ``rebalance=False`` skips that shuffle
     and each input task writes the month it holds.
     """
-    path = mart.path(BRONZE[feed])
-    write_snapshots(snapshot_filter(raw, months), path, mart.bronze_format, rebalance=rebalance)
+    landed = snapshot_filter(raw, months).withColumn(LOAD, F.lit("batch"))
+    _write_counted(
+        landed,
+        BRONZE[feed],
+        lambda df: write_snapshots(df, mart.path(BRONZE[feed]), mart.bronze_format, (S.SNAPSHOT, LOAD), rebalance),
+    )
     return read_bronze(raw.sparkSession, mart, feed, months).groupBy(S.SNAPSHOT).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -131,8 +151,7 @@ def land_month(mart: Mart, feed: str, raw: DataFrame, snapshot_date: str) -> Dat
 
 def land_customer_feed(mart: Mart, feed: str, raw: DataFrame) -> DataFrame:
     """Replace a whole customer table with the feed as received; returns its row count."""
-    path = mart.path(BRONZE[feed])
-    write_table(raw, path, mart.bronze_format)
+    _write_counted(raw, BRONZE[feed], lambda df: write_table(df, mart.path(BRONZE[feed]), mart.bronze_format))
     return read_bronze(raw.sparkSession, mart, feed).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -170,8 +189,9 @@ def type_dated_feed(
 ) -> DataFrame:
     """Land and type a dated feed in one pass: the typed months are written straight from the raw
     feed by the landing rule, without storing the raw layer. Returns the stored typed months."""
-    typed = CLEANERS[feed](snapshot_filter(raw, months))
-    write_snapshots(typed, mart.path(SILVER[feed]))
+    # Text is spread over the tasks before it is typed: a file may have fewer splits than there are cores.
+    landed = snapshot_filter(raw, months).hint("rebalance", S.SNAPSHOT)
+    write_snapshots(CLEANERS[feed](landed), mart.path(SILVER[feed]), rebalance=False)
     return read_silver(raw.sparkSession, mart, feed, months)
 
 
@@ -306,6 +326,115 @@ def read_features(spark: SparkSession, mart: Mart) -> DataFrame:
     return read_table(spark, mart.path(FEATURE_STORE), FEATURE_TYPES)
 
 
+def build_fitted_feature_store(spark: SparkSession, mart: Mart) -> DataFrame:
+    """The feature store with an indicator for every category that its customers have.
+
+    Categories differ in case or in spaces only, and each gets its own column. Spark takes such names
+    for the same unless told otherwise, so the table is written and read by a session of its own.
+    """
+    joined = joined_customers(read_silver(spark, mart, S.ATTRIBUTES), read_silver(spark, mart, S.FINANCIALS))
+    rows = scratch_folder(spark, "joined-customers")
+    joined.write.parquet(rows)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    joined = exact.read.parquet(rows)
+    write_table(feature_store(joined, None, fit_vocabulary(joined)), mart.path(FITTED_FEATURE_STORE))
+    return exact.read.parquet(mart.path(FITTED_FEATURE_STORE))
+
+
+# Refresh -----------------------------------------------------------------------------------------
+
+
+def refresh_ledger(
+    mart: Mart, raw: DataFrame, months: Sequence[dt.date], dpd: int = S.DEFAULT_DPD, mob: int = S.DEFAULT_MOB
+) -> DataFrame:
+    """Bring landed, typed and labelled ledger months up to date with a new full export.
+
+    A month changed when its rows differ as a multiset of whole rows. Only changed months are
+    rebuilt, in all three tables; the files of the others stay as they are. Months that the export
+    does not have stay, too. A stopped refresh can be run again: a month counts as unchanged only
+    when its landed rows are, and those are written last.
+
+    Returns a row per month of the export: ``rebuilt``, ``rows`` (typed), ``label_rows``, ``positives``.
+    """
+    spark = raw.sparkSession
+    path, fmt = mart.path(BRONZE[S.LOANS]), mart.bronze_format
+    fingerprints = lambda df: {row[S.SNAPSHOT]: tuple(row) for row in content_fingerprint(df, S.SNAPSHOT).collect()}
+    new = fingerprints(snapshot_filter(raw, months))
+    stored = optional_scan(spark, path, bronze_types(S.LOANS), months, fmt)
+    old = fingerprints(stored) if stored is not None else {}
+    changed = [month for month in months if (key := month.isoformat()) in new and new[key] != old.get(key)]
+    if changed:
+        type_dated_feed(mart, S.LOANS, raw, changed)
+        build_label_store(spark, mart, changed, dpd, mob)
+        land_dated_feed(mart, S.LOANS, raw, changed)
+    present = [month for month in months if month.isoformat() in new]
+    report = read_silver(spark, mart, S.LOANS, present).groupBy(S.SNAPSHOT).agg(F.count(F.lit(1)).alias("rows"))
+    labels = optional_scan(spark, mart.path(LABEL_STORE), S.LABEL_TYPES, present)
+    if labels is None:
+        labels = spark.createDataFrame([], S.struct_of(S.LABEL_TYPES))
+    labels = labels.groupBy(S.SNAPSHOT).agg(F.count(F.lit(1)).alias("label_rows"), F.sum("label").alias("positives"))
+    zero = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("label_rows", "positives")]
+    return report.join(labels, S.SNAPSHOT, "left").select(S.SNAPSHOT, F.col(S.SNAPSHOT).isin(changed).alias("rebuilt"), "rows", *zero)
+
+
+# Erasure -----------------------------------------------------------------------------------------
+
+
+def erase_customers(spark: SparkSession, mart: Mart, customers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Remove every stored row about some customers from all ten tables.
+
+    ``customers`` has their ``Customer_ID``; spaces around ids do not matter, case does. Ledger and
+    label rows without a customer go, too, when ``ledger``, the raw feed with all of its rows, gives
+    their loan to an erased customer. Only month folders that hold such rows are rewritten, and those
+    left without rows are emptied. A stopped run can be repeated; erasing again removes nothing.
+
+    Returns ``table``, ``erased`` and ``rows`` (those that remain) for each table.
+    """
+    folder = scratch_folder(spark, "erasure")
+    who = F.trim("Customer_ID").alias("_who")
+    customers.select(who).where("_who is not null").distinct().write.parquet(f"{folder}/customers")
+    gone = spark.read.parquet(f"{folder}/customers").withColumn("_gone", F.lit(True))
+    ledger.select("loan_id", who).join(gone, "_who").select("loan_id").distinct().write.parquet(f"{folder}/loans")
+    loans = spark.read.parquet(f"{folder}/loans").withColumn("_lost", F.lit(True))
+    found = []
+    for table in ALL_TABLES:
+        erased, rows = 0, 0
+        if path_exists(spark, mart.path(table)):
+            erased, rows = _erase(spark, mart, table, gone, loans, f"{folder}/{table}")
+        found.append((table, erased, rows))
+    return spark.createDataFrame(found, "table string, erased long, rows long")
+
+
+def _erase(spark: SparkSession, mart: Mart, table: str, gone: DataFrame, loans: DataFrame, scratch: str) -> tuple[int, int]:
+    """Rewrite the parts of one table that hold rows to erase; returns rows erased and remaining."""
+    dated = {BRONZE[feed]: {**bronze_types(feed), LOAD: S.STRING} for feed in S.DATED_FEEDS}
+    fmt = mart.bronze_format if table in BRONZE.values() else "parquet"
+    stored = read_snapshots(spark, mart.path(table), dated[table], fmt=fmt) if table in dated else _read_any(spark, mart, table)
+    partitions = [] if "snapshot_date" not in stored.columns or table.endswith(S.CUSTOMER_FEEDS) else [S.SNAPSHOT]
+    partitions += [LOAD] * (table in dated)
+    columns = stored.columns
+    marked = stored.withColumn("_who", F.trim("Customer_ID")).join(gone, "_who", "left")
+    doomed = F.col("_gone").isNotNull()
+    if "loan_id" in columns:
+        marked = marked.join(loans, "loan_id", "left")
+        doomed |= F.col("Customer_ID").isNull() & F.col("_lost").isNotNull()
+    part = F.concat_ws(f"/{LOAD}=", *partitions).alias("part")
+    counts = marked.groupBy(part).agg(F.count(F.when(doomed, 1)).alias("erased"), F.count(F.lit(1)).alias("rows")).collect()
+    changed = {row.part: row.erased == row.rows for row in counts if row.erased}
+    if changed:
+        kept = marked.where(~doomed).select(*columns)
+        if partitions:
+            months = sorted({name.split("/")[0] for name in changed})
+            write_snapshots(kept.where(F.col(S.SNAPSHOT).cast("string").isin(months)), mart.path(table), fmt, partitions)
+            rest = S.struct_of({f.name: f.dataType for f in stored.schema if f.name not in partitions})
+            clear_months(spark, mart.path(table), [name for name, empty in changed.items() if empty], rest, fmt)
+        else:  # a table cannot be replaced while it is read
+            kept.write.parquet(scratch)
+            write_table(spark.read.parquet(scratch), mart.path(table), fmt)
+    return sum(row.erased for row in counts), sum(row.rows - row.erased for row in counts)
+
+
 # Whole mart --------------------------------------------------------------------------------------
 
 

@@ -19,6 +19,9 @@ from pyspark.sql.types import DataType, DateType, StructType
 from creditmart.schemas import SNAPSHOT, struct_of
 from creditmart.sources.feeds import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
+#: Folders below a month of a raw table: one for what batches landed, one for each stream batch.
+LOAD = "load"
+
 
 def _writer_options(fmt: str) -> dict[str, str]:
     return dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
@@ -168,20 +171,23 @@ def write_snapshots_replacing(
     return clear_months(df.sparkSession, path, empty, schema, fmt)
 
 
-def observed_months(observation: Observation) -> set[str]:
-    """The month texts an observed write produced.
+def observed_value(observation: Observation, name: str, missing: object) -> object:
+    """What an observed write reported, or ``missing`` when nothing ran.
 
     Spark reports no metrics at all when the optimizer proved the input empty and dropped the
-    observed plan; then no task ran and no month was produced. Reading the missing metrics fails an
-    assertion. Every other error is raised.
+    observed plan. Reading them fails an assertion then. Every other error is raised.
     """
     try:
-        months = observation.get["months"]
+        return observation.get[name]
     except Py4JJavaError as error:
         if error.java_exception.getClass().getName() != "java.lang.AssertionError":
             raise
-        return set()
-    return {str(month) for month in months}
+        return missing
+
+
+def observed_months(observation: Observation) -> set[str]:
+    """The month texts an observed write produced."""
+    return {str(month) for month in observed_value(observation, "months", ())}
 
 
 def read_snapshots(

@@ -1,9 +1,10 @@
 """Structured Streaming versions of the landing, typing, labelling and monitoring jobs.
 
-Rows arrive as files in a landing folder. Per-row jobs (landing, typing, labelling) append to the
-same month-partitioned tables the batch jobs build; Spark's file sink commits each micro-batch
-through its metadata log, so with a checkpoint a restart neither loses nor repeats a row, and a
-late row simply lands in its own month. Running aggregates (bad-rate curve, arrival counts) keep
+Rows arrive as files in a landing folder. Landing writes into the same month table as the batch
+landing: every micro-batch has a folder of its own under each month it has rows for, which a replay
+after a restart overwrites. Typing and labelling append to month-partitioned tables of their own,
+which Spark's file sink commits through its metadata log. With a checkpoint, a restart neither loses
+nor repeats a row, and a late row simply lands in its own month. Running aggregates (bad-rate curve, arrival counts) keep
 their counts in checkpointed state keyed by a small domain (loan age, snapshot date), and publish
 the complete result by overwriting a small table on every micro-batch, which is idempotent when
 a batch is replayed.
@@ -29,7 +30,7 @@ from creditmart.operators.labels import label_loans
 from creditmart.operators.landing import snapshot_filter
 from creditmart.operators.silver import clean_loans
 from creditmart.sources.feeds import as_text
-from creditmart.sources.storage import write_table
+from creditmart.sources.storage import LOAD, write_snapshots, write_table
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -38,17 +39,17 @@ def read_feed_stream(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
-    file_pattern: str = "*.parquet",
+    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming all-text feed from Parquet files arriving in ``folder``.
 
-    ``file_pattern`` selects the feed's files by name, so several feeds may share one landing
-    folder; ``max_files_per_trigger`` bounds each micro-batch.
+    All files count, whatever their names. ``file_pattern`` selects a feed's files by name, so that
+    several feeds may share one landing folder; ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(S.text_struct(tuple(columns))).option(
-        "pathGlobFilter", file_pattern
-    )
+    reader = spark.readStream.schema(S.text_struct(tuple(columns)))
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return as_text(reader.parquet(folder), columns)
@@ -103,9 +104,30 @@ def typed_ledger(raw: DataFrame, months: Sequence[dt.date]) -> DataFrame:
 
 
 def start_landing(
-    raw: DataFrame, months: Sequence[dt.date], sink: str, checkpoint: str, **options
+    raw: DataFrame,
+    months: Sequence[dt.date],
+    table: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] = AVAILABLE_NOW,
+    name: str = "stream",
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    return append_partitioned(landed(raw, months), sink, checkpoint, **options)
+    """Land a stream in a raw month table, next to what batches and other streams landed there.
+
+    Streams into one table need different names. A month gets a folder per micro-batch with rows for it.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.withColumn(LOAD, F.lit(f"{name}-{batch_id}"))
+        write_snapshots(marked, table, fmt, partition_by=(S.SNAPSHOT, LOAD))
+
+    return (
+        landed(raw, months)
+        .writeStream.foreachBatch(land)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def start_typed_ledger(

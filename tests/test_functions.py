@@ -152,9 +152,13 @@ def test_delinquency_row_rules(session):
     assert got == [(4, 121), (1, 29), (1, 28), (1, 31), (0, None), (0, 0), (0, 0)]
 
 
-def test_absurd_missed_count_gives_no_date(session):
-    df = session.createDataFrame([(dt.date(2024, 1, 1), 10**7)], "s date, m int")
-    assert df.select(delinquency.first_missed_date("s", "m")).first()[0] is None
+def test_absurd_missed_counts(session):
+    """Dates before year 1 exist in Spark alone, so their days past due are compared."""
+    df = session.createDataFrame([(dt.date(2024, 1, 1), m) for m in (10**7, delinquency.MAX_MISSED_MONTHS + 1)], "s date, m int")
+    first = delinquency.first_missed_date("s", "m")
+    days = [r[0] for r in df.select(delinquency.days_past_due("s", first, F.lit(1))).collect()]
+    assert days[1] is None
+    assert days[0] == pytest.approx(10**7 / 12 * 365.2425, abs=31)
 
 
 def test_threshold_flag_and_definition(session):

@@ -44,7 +44,8 @@ def test_key_reports_are_exact_under_a_hot_key(spark):
 
 
 def test_roll_rates_count_a_hot_loan_once(spark):
-    rows = skewed_rows()
+    # One August row makes July a month with a next month.
+    rows = [*skewed_rows(), ("L999", "C1", "2023-08-01", "12", "0", "1200", "0", "0", "0", "1200", "2023-08-01")]
     typed = clean_loans(spark.createDataFrame(rows, S.text_struct(S.LOAN_COLUMNS)).repartition(8))
     rates = {(r.snapshot_date.isoformat(), r.from_bucket, r.to_bucket): r.loans
              for r in curves.delinquency_roll_rates(typed).collect()}

@@ -16,9 +16,11 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from creditmart import schemas as S
+from creditmart.operators.features import row_indicators
 from creditmart.plans import layers
 from creditmart.sources.feeds import read_feed
 from creditmart.sources.storage import observed_months, path_exists, write_table
+from creditmart.streaming import jobs as streams
 
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
 
@@ -269,3 +271,44 @@ def test_stored_ledger_is_filtered_by_loan_age_at_the_scan(spark, mart):
     with contextlib.redirect_stdout(io.StringIO()) as out:
         plans[0].explain("formatted")
     assert "EqualTo(mob,6)" in out.getvalue()
+
+
+def test_batch_and_stream_share_a_month_table(spark, mart, tmp_path):
+    """Batch January, a streamed February with a late January row, then a batch rerun and a restart."""
+    arrivals, table = str(tmp_path / "arrivals"), mart.path(layers.BRONZE[S.LOANS])
+
+    def stream_in(*rows):
+        raw_ledger(spark, list(rows)).write.mode("append").parquet(arrivals)
+        stream = streams.read_feed_stream(spark, arrivals, S.LOAN_COLUMNS)
+        streams.start_landing(stream, [JAN, FEB], table, str(tmp_path / "checkpoint")).awaitTermination()
+
+    batch = raw_ledger(spark, [ledger_row("L1", JAN, 5)])
+    layers.land_dated_feed(mart, S.LOANS, batch, [JAN, FEB])
+    stream_in(ledger_row("L2", FEB, 6), ledger_row("L3", JAN, 5))
+    layers.land_dated_feed(mart, S.LOANS, batch, [JAN, FEB])
+    stream_in(ledger_row("L4", FEB, 6))
+    stored = layers.read_bronze(spark, mart, S.LOANS)
+    assert sorted(r.loan_id for r in stored.collect()) == ["L1", "L2", "L3", "L4"]
+
+
+def test_refresh_rebuilds_changed_months_only(spark, mart):
+    rows = [ledger_row("L1", JAN, 5), ledger_row("L1", FEB, 6), ledger_row("L2", FEB, 5)]
+    refresh = lambda rows: {r.snapshot_date: r.rebuilt for r in layers.refresh_ledger(mart, raw_ledger(spark, rows), [JAN, FEB, MAR]).collect()}
+    assert refresh(rows) == {JAN: True, FEB: True}
+    assert refresh(rows[::-1]) == {JAN: False, FEB: False}
+    assert refresh([*rows, rows[0]]) == {JAN: True, FEB: False}
+    assert layers.read_labels(spark, mart).count() == 1
+    # Without a loan in its sixth month, February loses its labels.
+    assert refresh([rows[0], rows[0], rows[2]]) == {JAN: False, FEB: True}
+    assert layers.read_labels(spark, mart).count() == 0
+
+
+def test_categories_that_differ_in_case_or_spaces_keep_their_columns(spark, mart):
+    jobs = ["teacher", "Teacher", "Teacher ", "odd `name`, (x)=;", "Unemployed", None]
+    attributes = [(f"C{k}", "N", "30", None, job, "2024-01-01") for k, job in enumerate(jobs)]
+    financials = [tuple({"Customer_ID": f"C{k}", "Credit_Mix": "Good"}.get(name) for name in S.FINANCIAL_COLUMNS) for k in range(len(jobs))]
+    for feed, rows in ((S.ATTRIBUTES, attributes), (S.FINANCIALS, financials)):
+        layers.type_customer_feed(mart, feed, spark.createDataFrame(rows, S.text_struct(S.FEED_COLUMNS[feed])))
+    found = {r.Customer_ID: r.indicators for r in row_indicators(layers.build_fitted_feature_store(spark, mart)).collect()}
+    named = [f"Occupation_{job}" for job in jobs[:4]]
+    assert found == {f"C{k}": [*named[k : k + 1], "Credit_Mix_Good"] for k in range(len(jobs))}
