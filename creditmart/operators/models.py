@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,16 +32,15 @@ def default_probability(rows: DataFrame, features: Sequence[str], fitted: Column
     means = {name: found[f"mean{k}"] for k, name in enumerate(features) if found[f"low{k}"] != found[f"high{k}"]}
     if found.least == found.most or not means:
         return marked.withColumn("probability", F.lit(found.share).cast("double"))
-    filled = [F.coalesce(F.col(name).cast("double"), F.lit(mean)).alias(f"_{name}") for name, mean in means.items()]
+    filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in means.items()}
     vectors = VectorAssembler(inputCols=[f"_{name}" for name in means], outputCol="_features")
-    regression = LogisticRegression(
-        featuresCol="_features", labelCol="label", probabilityCol="_chances", rawPredictionCol="_odds", predictionCol="_class",
-        regParam=2 * penalty, standardization=True, tol=1e-10, maxIter=1000,
-    )
-    prepared = vectors.transform(marked.select("*", *filled))
-    model = regression.fit(prepared.where("fitted").select("_features", F.col("label").cast("double").alias("label")))
-    scored = model.transform(prepared)
-    return scored.select(*marked.columns, vector_to_array("_chances")[1].alias("probability"))
+    regression = LogisticRegression(featuresCol="_features", labelCol="label", regParam=2 * penalty, standardization=True, tol=1e-10, maxIter=1000)
+    known = marked.where("fitted").select(F.col("label").cast("double").alias("label"), *(value.alias(f"_{name}") for name, value in filled.items()))
+    model = regression.fit(vectors.transform(known).select("_features", "label"))
+    odds = F.lit(float(model.intercept))
+    for value, weight in zip(filled.values(), model.coefficients.toArray(), strict=True):
+        odds += value * float(weight)
+    return marked.withColumn("probability", 1 / (1 + F.exp(-odds)))
 
 
 def separation(values: DataFrame) -> DataFrame:
