@@ -174,3 +174,28 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
         "loans",
         (F.col("loans").cast("double") / from_loans.cast("double")).alias("share"),
     )
+
+
+def late_spells(states: DataFrame) -> DataFrame:
+    """Spells of lateness: the longest runs of a loan's late dates with no other date of it in between.
+
+    ``states`` has ``loan_id``, ``snapshot_date`` and ``late_dpd``, NULL where a row is not late. One
+    late row makes a date late. Months without rows do not end a spell. Returns ``loan_id``,
+    ``started``, ``last_late``, ``snapshots`` (dates), ``worst_dpd`` and ``cured``, the loan's next
+    date, on which it is not late any more; NULL if there is none yet.
+    """
+    dates = states.groupBy("loan_id", "snapshot_date").agg(F.max("late_dpd").alias("late_dpd"))
+    onwards = Window.partitionBy("loan_id").orderBy("snapshot_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    cured = F.min(F.when(F.col("late_dpd").isNull(), F.col("snapshot_date"))).over(onwards)
+    return (
+        dates.withColumn("cured", cured)  # all dates of a spell have it in common
+        .filter(F.col("late_dpd").isNotNull())
+        .groupBy("loan_id", "cured")
+        .agg(
+            F.min("snapshot_date").alias("started"),
+            F.max("snapshot_date").alias("last_late"),
+            F.count(F.lit(1)).alias("snapshots"),
+            F.max("late_dpd").alias("worst_dpd"),
+        )
+        .select("loan_id", "started", "last_late", "snapshots", "worst_dpd", "cured")
+    )

@@ -420,6 +420,13 @@ def streaming_snapshot_row_counts(spark: SparkSession, source_dir: str) -> DataF
     return read_table(spark, sink, {"snapshot_date": S.DATE, "rows": S.LONG})
 
 
+def streaming_late_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each loan's spells of being 30 days late current from a ledger stream; all spells in the end."""
+    sink, checkpoint = _stream_paths(spark, "streaming_late_spells")
+    streams.start_late_spells(_ledger_stream(spark, source_dir), _months(), sink, checkpoint).awaitTermination()
+    return streams.read_late_spells(spark, sink)
+
+
 # Profiling and quality ----------------------------------------------------------------------------
 
 

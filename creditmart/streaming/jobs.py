@@ -18,21 +18,26 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmart import schemas as S
 from creditmart.functions.delinquency import threshold_flag
 from creditmart.functions.parsing import parse_date
-from creditmart.operators.curves import matured_cohort_filter
+from creditmart.operators.curves import late_spells, matured_cohort_filter
 from creditmart.operators.labels import label_loans
 from creditmart.operators.landing import snapshot_filter
 from creditmart.operators.silver import clean_loans
 from creditmart.sources.feeds import as_text
-from creditmart.sources.storage import LOAD, write_snapshots, write_table
+from creditmart.sources.storage import LOAD, read_table, write_snapshots, write_table
 
 AVAILABLE_NOW = {"availableNow": True}
+SPELL_TYPES = {
+    "loan_id": S.STRING, "started": S.DATE, "last_late": S.DATE, "snapshots": S.LONG, "worst_dpd": S.INT, "cured": S.DATE
+}
+#: Micro-batch that reported a loan's spells.
+REPORT = "report"
 
 
 def read_feed_stream(
@@ -190,3 +195,40 @@ def start_arrival_counts(raw: DataFrame, sink: str, checkpoint: str, **options)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     return publish_complete(counts, sink, checkpoint, **options)
+
+
+def start_late_spells(
+    raw: DataFrame,
+    months: Sequence[dt.date],
+    sink: str,
+    checkpoint: str,
+    dpd: int = S.DEFAULT_DPD,
+    trigger: Mapping[str, object] = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Report the spells of every loan that a micro-batch has rows of; ``read_late_spells`` reads them.
+
+    The state keeps the distinct dates of a loan with their days past due. A late row can lengthen,
+    split or join spells, so all spells of its loan are reported anew. They go to a folder per
+    micro-batch, which a replay overwrites.
+    """
+    late = F.when(F.col("dpd") >= dpd, F.col("dpd")).alias("late_dpd")
+    states = typed_ledger(raw, months).groupBy("loan_id").agg(F.collect_set(F.struct("snapshot_date", late)).alias("states"))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        spells = late_spells(batch.select("loan_id", F.inline("states")))
+        write_snapshots(spells.withColumn(REPORT, F.lit(batch_id)), sink, partition_by=(REPORT,))
+
+    return (
+        states.writeStream.outputMode("update")
+        .foreachBatch(report)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def read_late_spells(spark: SparkSession, sink: str) -> DataFrame:
+    """The spells that each loan's newest report has. Once a loan has spells, so has every later report."""
+    reports = read_table(spark, sink, {**SPELL_TYPES, REPORT: S.LONG})
+    newest = F.max(REPORT).over(Window.partitionBy("loan_id"))
+    return reports.withColumn("newest", newest).where(F.col(REPORT) == F.col("newest")).select(*SPELL_TYPES)

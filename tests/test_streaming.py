@@ -101,3 +101,26 @@ def test_arrival_counts_survive_restart(spark, arrivals):
     got = read_table(spark, sink, {"snapshot_date": S.DATE, "rows": S.LONG})
     assert got.agg(F.sum("rows")).first()[0] == raw.count()
     assert got.count() == got.select("snapshot_date").distinct().count()
+
+
+def test_late_rows_correct_reported_spells(spark):
+    """Made-up loans: rows arrive out of order, repeated, and after a restart."""
+    work = tempfile.mkdtemp(prefix="creditmart-stream-")
+    folder, sink, checkpoint = f"{work}/arrivals", f"{work}/spells", f"{work}/checkpoint"
+
+    def arrive(*rows):
+        """``rows``: loan, month of 2024 and instalments missed."""
+        values = [(loan, "c", "2023-12-01", "10", str(k), "1000", "100", "0", str(100 * missed), "500", f"2024-{k:02}-01") for loan, k, missed in rows]
+        spark.createDataFrame(values, S.text_struct(S.LOAN_COLUMNS)).write.mode("append").parquet(folder)
+        stream = streams.read_feed_stream(spark, folder, S.LOAN_COLUMNS)
+        streams.start_late_spells(stream, MONTHS, sink, checkpoint).awaitTermination()
+        found = streams.read_late_spells(spark, sink).collect()
+        return sorted((r.loan_id, r.started.month, r.last_late.month, r.snapshots, r.cured and r.cured.month) for r in found)
+
+    assert arrive(("a", 2, 2), ("a", 6, 3), ("b", 3, 0)) == [("a", 2, 6, 2, None)]
+    # A month in time splits the spell, another one ends it; b becomes late, c always was.
+    assert arrive(("a", 4, 0), ("a", 8, 0), ("b", 4, 2), ("c", 1, 5)) == [("a", 2, 2, 1, 4), ("a", 6, 6, 1, 8), ("b", 4, 4, 1, None), ("c", 1, 1, 1, None)]
+    # A restated month joins both again; repeated rows change nothing.
+    assert arrive(("a", 4, 2), ("a", 2, 2)) == [("a", 2, 6, 3, 8), ("b", 4, 4, 1, None), ("c", 1, 1, 1, None)]
+    worst = {r.loan_id: r.worst_dpd for r in streams.read_late_spells(spark, sink).collect()}
+    assert worst == {"a": 92, "b": 60, "c": 153}
