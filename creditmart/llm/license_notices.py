@@ -88,7 +88,7 @@ class NoticeSearch:
                     start = max(0, at - offset - notice.edits)
                     windows.append((start, at - offset + length + notice.edits))
                     at = text.find(piece, at + 1)
-            done = 0
+            done = passed = counted = 0
             for start, end in sorted(windows):
                 if not notice.edits:
                     match = (start, end, 0)
@@ -101,8 +101,10 @@ class NoticeSearch:
                     done = match[1]
                     if others and text.startswith(others, done):
                         continue
-                first = text.count(b" ", 0, match[0] + 1) - 1
-                yield notice.label, first, text.count(b" ", 0, match[1] - 1), match[2], named
+                # Spaces are counted on from the last match, since a long text can have very many.
+                begin = match[0] + 1
+                passed, counted = passed + text.count(b" ", counted, begin), begin
+                yield notice.label, passed - 1, passed + text.count(b" ", begin, match[1] - 1), match[2], named
 
 
 def find_license_notices(

@@ -100,11 +100,14 @@ def clean_lines(
     NULL counts as an empty text: no words, so it fails. Every row is judged by itself, so repeated
     rows get equal results and an empty table stays empty.
     """
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "base_failed", "kept")
+    # The caller's columns get plain numbers meanwhile, so that no name can clash.
+    own = {f"c{k}": name for k, name in enumerate(docs.columns) if name not in added}
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    split = docs.withColumns({"_words": words, "_lines": lines})
+    split = docs.select(F.col("text").alias("text"), words.alias("_words"), lines.alias("_lines"), *(F.col(name).alias(k) for k, name in own.items()))
     hashed = split.withColumns({"_runs": _run_hashes(F.col("_words")), "_own_lines": F.array_distinct("_lines")})
     repeated = F.size(F.array_distinct("_runs")) < F.size("_runs")
     measures = {
@@ -117,8 +120,8 @@ def clean_lines(
     }
     # A generator is a barrier for the optimizer: filters on the verdict use the measures made here
     # and do not work them out again.
-    own = [name for name in docs.columns if name not in (*measures, "base_failed", "kept")]
-    measured = hashed.select(*own, F.inline(F.array(F.struct(*(x.alias(name) for name, x in measures.items())))))
+    measured = hashed.select("text", *own, F.inline(F.array(F.struct(*(x.alias(name) for name, x in measures.items())))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     lost = 100 * (F.length(text) - F.length("clean_text")) > max_lost_percent * F.length(text)
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~lost})
+    judged = measured.withColumns({"base_failed": failed, "kept": ~failed & ~lost})
+    return judged.select(*(F.col(k).alias(name) for k, name in own.items()), *added)

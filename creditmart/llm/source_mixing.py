@@ -93,14 +93,17 @@ def mix_sources(
     rows per source and one part of the schedule, which is stored under the checkpoint folder.
     """
     spark = docs.sparkSession
-    columns = [name for name in docs.columns if name not in ("slot", "position")]
+    # The caller's columns get plain numbers meanwhile, so that no name can clash.
+    columns = {f"c{k}": name for k, name in enumerate(docs.columns) if name not in ("slot", "position")}
     rows = docs.count()
     ranges = max(1, -(-rows // RANGE_ROWS))
-    sized = docs.select(*columns).withColumns({
-        "_size": F.coalesce(F.length("text"), F.lit(0)).cast("long"),
-        "_at": F.xxhash64("doc_id"),
-        "_key": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-    })
+    sized = docs.select(
+        *(F.col(name).alias(k) for k, name in columns.items()),
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("_size"),
+        F.col("doc_id").alias("_id"),
+        F.xxhash64("doc_id").alias("_at"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_key"),
+    )
     sized = sized.withColumn("_range", F.floor((F.col("_at") / 2.0**64 + 0.5) * ranges))
     sums = sized.groupBy("_key", "_range").agg(F.sum("_size").alias("_sum"))
     earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,7 +126,7 @@ def mix_sources(
     slots = spark.read.schema(kind).parquet(folder)
     last = spark.createDataFrame(list(blocks.items()), "_key string, _blocks long")
 
-    own = Window.partitionBy("_key", "_range").orderBy("_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("_key", "_range").orderBy("_at", "_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.join(before, ["_key", "_range"])
         .withColumn("_text_at", F.col("_before") + F.coalesce(F.sum("_size").over(own), F.lit(0)))
@@ -135,5 +138,5 @@ def mix_sources(
         .join(slots, ["_key", "_row"])
         .withColumn("slot", F.get("_slots", (F.col("_block") % ROW_BLOCKS).cast("int")))
         .withColumn("position", F.col("slot") * block_chars + F.col("_text_at") - F.col("_block") * block_chars)
-        .select(*columns, "slot", "position")
+        .select(*(F.col(k).alias(name) for k, name in columns.items()), "slot", "position")
     )

@@ -117,8 +117,11 @@ def _training_chains(counts: np.ndarray, labels: np.ndarray, random: np.random.G
 
 
 def fit(texts: pa.Array, labels: list[str], steps: int = 30, decay: float = 1e-6) -> LanguageField:
-    """Fit a field to texts of known language, by gradient steps on the chains' log-likelihood."""
-    languages = sorted(set(labels))
+    """Fit a field to texts of known language, by gradient steps on the chains' log-likelihood.
+
+    Without any text, the one language it knows is ``und``.
+    """
+    languages = sorted(set(labels)) or ["und"]
     size = len(languages)
     field = LanguageField(languages, np.zeros((1 << BUCKET_BITS, size), np.float32), np.eye(size, dtype=np.float32))
     spelled = spell(texts)

@@ -200,3 +200,17 @@ def test_likelihood_against_plain_counts(spark):
         assert rows[k].score < 0
     assert text_likelihood(docs, docs.limit(0)).where("n_known > 0").count() == 0
     assert text_likelihood(docs.limit(0), docs).count() == 0
+
+
+def test_languages_without_a_labelled_text(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    model = word_languages.fit_on_sample(docs)
+    assert {r.lang_pred for r in word_languages.label_languages(docs, model).collect()} == {"und"}
+
+
+def test_mixture_leaves_columns_with_its_own_working_names(spark):
+    rows = [(k, "some text" * k, "a", k, k) for k in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _size long, c1 long")
+    mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "slot", "position"]
+    assert sorted(tuple(r)[:5] for r in mixed.collect()) == rows

@@ -97,6 +97,20 @@ def test_benchmarks_of_several_blocks_keep_rows_apart(spark, monkeypatch):
     assert sorted(rows, key=str) == sorted(wanted, key=str)
 
 
+def test_license_names_in_a_very_long_text(spark):
+    text = "mit license, licensed under cc by. " * 20_000
+    row = find_license_notices(table(spark, [text])).first()
+    assert [x.first_word for x in row.found if x.named] == list(range(0, 120_000, 6))
+    assert {(x.first_word % 6, x.end_word - x.first_word) for x in row.found if x.label == "cc by"} == {(2, 4)}
+
+
+def test_line_cleaning_leaves_columns_with_its_own_working_names(spark):
+    docs = table(spark, ODD).withColumnsRenamed({"ids": "_words", "n_words": "_lines"}).selectExpr("*", "doc_id as c0", "doc_id as _runs")
+    rows = clean_lines(docs).collect()
+    assert len(rows) == len(ODD)
+    assert all((r["_words"], r["_lines"], r.c0, r["_runs"]) == ("own", "own", r.doc_id, r.doc_id) for r in rows)
+
+
 def test_line_cleaning_measures(spark):
     texts = [*ODD, "home | news | about | contact\n" + "plain words make a plain sentence here. " * 3, "# * % & | < > $ #\n" * 12]
     rows = {r.doc_id: r for r in clean_lines(table(spark, texts)).collect()}
