@@ -1,8 +1,8 @@
 """Prepare the ``documents`` table for training, from raw texts to token files.
 
-Each stage takes what its predecessor kept. ``run`` writes every stage's result as Parquet under the
-session's checkpoint folder and reads it back, so a restart of one stage never repeats another and
-no plan grows with the number of stages.
+Each stage takes what its predecessor kept. ``run`` writes every stage's result as Parquet and reads
+it back, so no plan grows with the number of stages. A run that is given the folder of an earlier,
+interrupted one goes on after the last stage that was finished there.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from creditmart.llm.line_cleaning import clean_lines
 from creditmart.llm.near_copies import near_copy_groups
 from creditmart.llm.source_mixing import mix_sources
 from creditmart.llm.token_files import read_token_index, write_token_files
+from creditmart.sources.storage import path_exists
 from creditmart.sources.workspace import scratch_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -65,12 +66,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents`` in ``sf_dir``; returns the last stage's result."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over ``documents`` in ``sf_dir``; returns the last stage's result.
+
+    The stages' results go to ``folder``, by default a new one under the session's checkpoint folder.
+    Stages that have finished in it are not run again.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    folder = scratch_folder(spark, "corpus-pipeline")
+    folder = folder or scratch_folder(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
