@@ -75,8 +75,10 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     folder = folder or scratch_folder(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        attempt = 0
+        while path_exists(spark, path := f"{folder}/{number}-{attempt}") and not path_exists(spark, f"{path}/_SUCCESS"):
+            attempt += 1  # what an interrupted run left stays as it is
+        if not path_exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
