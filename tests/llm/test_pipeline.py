@@ -58,3 +58,24 @@ def test_all_stages_take_an_empty_table(spark, folder):
     docs = documents(spark, ["x"]).limit(0)
     for _, stage in pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_a_run_goes_on_after_the_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [prose(1), prose(2), prose(1)]).write.parquet(f"{folder}/documents.parquet")
+    calls = []
+
+    def stage(name):
+        def work(spark, docs, sf_dir):
+            calls.append(name)
+            if name == "second" and calls.count(name) == 1:
+                spark.range(1).write.parquet(f"{folder}/run/1-0/left")
+                raise RuntimeError("made up: the run is interrupted")
+            return docs.where(f"doc_id != {len(name)}")
+
+        return name, work
+
+    monkeypatch.setattr(pipeline, "STAGES", [stage("1"), stage("second")])
+    with pytest.raises(RuntimeError):
+        pipeline.run(spark, folder, f"{folder}/run")
+    assert sorted(r.doc_id for r in pipeline.run(spark, folder, f"{folder}/run").collect()) == [0, 2]
+    assert calls == ["1", "second", "second"]
