@@ -22,6 +22,7 @@ CELLS = CONTEXTS * 256
 _STARTS = np.cumsum((0, *KINDS[:-1]))
 _STRETCH = 64
 _RATE = 0.02
+_FIRST_WEIGHT = np.float32(0.3)
 
 
 def context_numbers(before: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
@@ -52,25 +53,39 @@ class BitMixer:
         return total, ones
 
     @classmethod
-    def fit(cls, counts: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, passes: int = 3) -> BitMixer:
-        """Take the log-odds from ``counts`` and learn the weights online from a sample of them.
+    def fit(cls, counts: np.ndarray, slopes: np.ndarray) -> BitMixer:
+        """Take the log-odds from ``counts``, and the weights from the summed ``slopes`` of all counted texts."""
+        total, ones = cls.trees(counts)
+        chance = (ones + 4 * cls.usual(total, ones)) / (total + 4)
+        # One Newton step from the first weights, which few texts hardly move.
+        bends = slopes[:, :, 1:] + np.eye(len(KINDS))
+        weights = np.clip(_FIRST_WEIGHT + np.linalg.solve(bends, slopes[:, :, :1])[..., 0], -1, 2)
+        return cls(np.log(chance / (1 - chance)).astype(np.float32), weights.astype(np.float32))
 
-        The sample is part of what was counted, so each symbol is taken out of the counts first.
+    @staticmethod
+    def usual(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        """Chance of a set bit at every node, whatever the context."""
+        return (ones[0] + 0.4) / (total[0] + 0.8)
+
+    @classmethod
+    def slopes(cls, trees: tuple[np.ndarray, np.ndarray], contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """First and second derivatives of some texts' log-probability by the weights, for each depth.
+
+        The texts are part of what was counted, so each symbol is taken out of the counts first.
         """
-        total, ones = cls.trees(counts)
-        usual = (ones[0] + 0.4) / (total[0] + 0.8)
-        chance = (ones + 4 * usual) / (total + 4)
-        weights = np.full((8, len(KINDS)), 0.3)
+        total, ones = trees
+        usual = cls.usual(total, ones)
+        result = np.zeros((8, len(KINDS), 1 + len(KINDS)))
         for depth in range(8):
             node, bit = cls.node(symbols, depth)
-            seen = np.maximum(total[contexts, node] - 1, 0)
-            own = (np.maximum(ones[contexts, node] - bit, 0) + 4 * usual[node]) / (seen + 4)
-            own = np.clip(own, 1e-5, 1 - 1e-5)  # a sample may hold a little that was not counted
-            offers = np.log(own / (1 - own)).T
-            for part in passes * np.array_split(np.arange(len(bit)), len(bit) // 256 + 1) if len(bit) else ():
-                error = bit[part] - 1 / (1 + np.exp(-offers[part] @ weights[depth]))
-                weights[depth] += 0.1 * (error @ offers[part]) / len(part)
-        return cls(np.log(chance / (1 - chance)).astype(np.float32), weights.astype(np.float32))
+            place = contexts * 256 + node
+            own = (np.maximum(ones.ravel()[place] - bit, 0) + 4 * usual[node]) / (np.maximum(total.ravel()[place] - 1, 0) + 4)
+            own = np.clip(own, 1e-5, 1 - 1e-5).astype(np.float32)
+            offers = np.log(own / (1 - own))
+            chance = 1 / (1 + np.exp(-_FIRST_WEIGHT * offers.sum(axis=0)))
+            result[depth, :, 0] = offers @ (bit - chance).astype(np.float32)
+            result[depth, :, 1:] = (offers * (chance * (1 - chance))) @ offers.T
+        return result
 
     @staticmethod
     def node(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

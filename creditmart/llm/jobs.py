@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of each document under a language model of four fifths of the corpus."""
     docs = _table(spark, source_dir, "documents")
-    scores = text_likelihood(docs, docs.where(_fold() != 1))
+    scores = text_likelihood(docs, _fold() != 1)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scores.select("doc_id", (_fold() == 1).alias("held_out"), *columns)
 

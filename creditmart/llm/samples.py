@@ -12,15 +12,6 @@ from pyspark.sql import functions as F
 STRETCHES = 10
 
 
-def distinct_sample(texts: DataFrame, rows: int) -> DataFrame:
-    """``rows`` distinct rows at most of a table with ``text`` and, if wanted, labels."""
-    labels = [name for name in texts.columns if name != "text"]
-    hashed = texts.withColumn("_at", F.xxhash64("text"))
-    chosen = hashed.select("_at", *labels).distinct().orderBy("_at", *labels).limit(rows)
-    found = hashed.join(F.broadcast(chosen), ["_at", *labels], "left_semi").distinct()
-    return found.orderBy("_at", *labels).select(*texts.columns)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``rows`` distinct (text, label) pairs at most, for labels that name documents by ``doc_id``.
 

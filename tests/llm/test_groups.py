@@ -185,7 +185,7 @@ def test_languages_switch_within_a_text(spark):
 def test_likelihood_against_plain_counts(spark):
     texts = [None, "", *(" ".join(made_up_text(k % 9, 30)) + " Common words" for k in range(30))]
     docs = table(spark, texts)
-    rows = {r.doc_id: r for r in text_likelihood(docs, docs.where(F.col("doc_id") % 9 != 4)).collect()}
+    rows = {r.doc_id: r for r in text_likelihood(docs, F.col("doc_id") % 9 != 4).collect()}
     counts: dict = {}
     for k, text in enumerate(texts):
         if k % 9 != 4:
@@ -198,8 +198,19 @@ def test_likelihood_against_plain_counts(spark):
         assert (rows[k].n_tokens, rows[k].n_known, rows[k].train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(rows[k].base_score, base, rel_tol=1e-9)
         assert rows[k].score < 0
-    assert text_likelihood(docs, docs.limit(0)).where("n_known > 0").count() == 0
-    assert text_likelihood(docs.limit(0), docs).count() == 0
+    assert text_likelihood(docs, F.lit(False)).where("n_known > 0").count() == 0
+    assert text_likelihood(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_likelihood_knows_texts_that_the_corpus_has_twice(spark):
+    texts = [" ".join(made_up_text(k, 200)) for k in range(60)]
+    docs = table(spark, [*texts, *texts[:20]])
+    learn = F.col("doc_id") % 5 != 1
+    bits = {r.doc_id: r.bits_per_byte for r in text_likelihood(docs, learn).collect()}
+    # Of copies 0 to 19 and 60 to 79, those count whose twin is a training text.
+    twice = [bits[k] for k in range(80) if (k < 20 or k >= 60) and ((k + 60) % 80 if k < 20 else k - 60) % 5 != 1]
+    once = [bits[k] for k in range(20, 60)]
+    assert max(twice) < 0.6 * min(once)
 
 
 def test_languages_without_a_labelled_text(spark):

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from creditmart.llm.samples import distinct_sample, distinct_sample_each, labelled_sample
+from creditmart.llm.samples import distinct_sample_each, labelled_sample
 
 
 def test_copies_take_one_place_of_a_sample(spark):
     rows = [(f"text {k % 7}" if k % 50 == 0 else "copy", k % 2) for k in range(2000)] + [(None, 1)] * 3
     table = spark.createDataFrame(rows, "text string, label int")
-    assert sorted(map(tuple, distinct_sample(table, 100).collect()), key=str) == sorted(set(rows), key=str)
-    assert distinct_sample(table, 4).distinct().count() == 4
     each = distinct_sample_each(table.where("text is not null"), "label", 100, 300).collect()
     assert sorted(map(tuple, each)) == sorted({x for x in rows if x[0]})
 
