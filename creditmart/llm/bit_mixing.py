@@ -68,22 +68,25 @@ class BitMixer:
         return (ones[0] + 0.4) / (total[0] + 0.8)
 
     @classmethod
-    def slopes(cls, trees: tuple[np.ndarray, np.ndarray], contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """First and second derivatives of some texts' log-probability by the weights, for each depth.
+    def others(cls, counts: np.ndarray) -> np.ndarray:
+        """Log-odds by context, node and bit, from all counted symbols but the one with that bit."""
+        total, ones = cls.trees(counts)
+        usual = 4 * cls.usual(total, ones)
+        rest = np.maximum(total - 1, 0) + 4
+        chance = np.stack([(ones + usual) / rest, (np.maximum(ones - 1, 0) + usual) / rest], axis=-1)
+        chance = np.clip(chance, 1e-5, 1 - 1e-5)
+        return np.log(chance / (1 - chance)).astype(np.float32)
 
-        The texts are part of what was counted, so each symbol is taken out of the counts first.
-        """
-        total, ones = trees
-        usual = cls.usual(total, ones)
+    @classmethod
+    def slopes(cls, others: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """First and second derivatives of some counted texts' log-probability by the weights, for each depth."""
+        odds = others.ravel()
         result = np.zeros((8, len(KINDS), 1 + len(KINDS)))
         for depth in range(8):
             node, bit = cls.node(symbols, depth)
-            place = contexts * 256 + node
-            own = (np.maximum(ones.ravel()[place] - bit, 0) + 4 * usual[node]) / (np.maximum(total.ravel()[place] - 1, 0) + 4)
-            own = np.clip(own, 1e-5, 1 - 1e-5).astype(np.float32)
-            offers = np.log(own / (1 - own))
+            offers = odds[contexts * 512 + (2 * node + bit)]
             chance = 1 / (1 + np.exp(-_FIRST_WEIGHT * offers.sum(axis=0)))
-            result[depth, :, 0] = offers @ (bit - chance).astype(np.float32)
+            result[depth, :, 0] = offers @ (bit.astype(np.float32) - chance)
             result[depth, :, 1:] = (offers * (chance * (1 - chance))) @ offers.T
         return result
 

@@ -169,12 +169,12 @@ def _fit_mixers(docs: DataFrame, counts: tuple[np.ndarray, np.ndarray]) -> list[
     shared = docs.sparkSession.sparkContext.broadcast([x.astype(np.uint32 if x.max() < 1 << 32 else np.int64) for x in counts])
 
     def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [tuple(x.astype(np.float32) for x in BitMixer.trees(counts)) for counts in shared.value]
+        others = [BitMixer.others(x) for x in shared.value]
         total = np.zeros(shape)
         for batch in text_slices(batches):
             sequence = Sequence(batch.column("text"))
-            total[0] += BitMixer.slopes(trees[0], sequence.contexts(), sequence.classes)
-            total[1] += BitMixer.slopes(trees[1], *sequence.spelling(_once(sequence.hashes, sequence.is_end))[:2])
+            total[0] += BitMixer.slopes(others[0], sequence.contexts(), sequence.classes)
+            total[1] += BitMixer.slopes(others[1], *sequence.spelling(_once(sequence.hashes, sequence.is_end))[:2])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "slope"])
 
     total = np.zeros(shape)
