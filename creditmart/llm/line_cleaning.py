@@ -68,6 +68,29 @@ def _covered(hashes: Column) -> Column:
     )
 
 
+def _first_of_each(lines: Column) -> Column:
+    """Lines without those that equal an earlier one, in the order of the text."""
+    numbered = F.transform(lines, lambda x, k: F.struct(x["line"].alias("line"), k.alias("at"), x["paragraph"].alias("paragraph")))
+
+    def firsts(ordered: Column) -> Column:
+        new = F.filter(ordered, lambda x, k: (k == 0) | (x["line"] != F.get(ordered, k - 1)["line"]))
+        return F.array_sort(F.transform(new, lambda x: F.struct(x["at"], x["paragraph"], x["line"])))
+
+    back = _bind(F.array_sort(numbered), firsts)
+    return F.transform(back, lambda x: F.struct(x["line"].alias("line"), x["paragraph"].alias("paragraph")))
+
+
+def _joined(lines: Column) -> Column:
+    """Text of the lines, with one blank line wherever a new paragraph begins."""
+
+    def text(each: Column) -> Column:
+        same = lambda x, k: x["paragraph"] == F.get(each, k - 1)["paragraph"]
+        gap = lambda x, k: F.when(k == 0, "").when(same(x, k), "\n").otherwise("\n\n")
+        return F.array_join(F.transform(each, lambda x, k: F.concat(gap(x, k), x["line"])), "")
+
+    return _bind(lines, text)
+
+
 def _good_line(line: Column) -> Column:
     """Whether a line is prose. Lines without a word count as good; they hold nothing to lose."""
     solid = F.length(F.regexp_replace(line, _SPACE, ""))
@@ -95,7 +118,7 @@ def clean_lines(
     (runs of anything but ASCII white space), ``word_chars`` (characters in them), ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in five-word runs that the text has at least twice), ``clean_text``
-    (lines that passed), ``base_failed`` (too few words or too many repeated ones) and ``kept``.
+    (lines that passed, with a blank line between paragraphs), ``base_failed`` (too few words or too many repeated ones) and ``kept``.
 
     NULL counts as an empty text: no words, so it fails. Every row is judged by itself, so repeated
     rows get equal results and an empty table stays empty.
@@ -106,9 +129,17 @@ def clean_lines(
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    paragraphs = F.transform(
+        F.split(text, r"\n[ \t-\r]*\n"),
+        lambda paragraph, k: F.transform(
+            F.filter(F.split(paragraph, "\n"), lambda line: line.rlike(r"[^ \t-\r]")),
+            lambda line: F.struct(line.alias("line"), k.alias("paragraph")),
+        ),
+    )
+    lines = F.flatten(paragraphs)
     split = docs.select(F.col("text").alias("text"), words.alias("_words"), lines.alias("_lines"), *(F.col(name).alias(k) for k, name in own.items()))
-    hashed = split.withColumns({"_runs": _run_hashes(F.col("_words")), "_own_lines": F.array_distinct("_lines")})
+    own_lines = F.when(F.size(F.array_distinct("_lines.line")) == F.size("_lines"), F.col("_lines")).otherwise(_first_of_each(F.col("_lines")))
+    hashed = split.withColumns({"_runs": _run_hashes(F.col("_words")), "_own_lines": own_lines})
     repeated = F.size(F.array_distinct("_runs")) < F.size("_runs")
     measures = {
         "n_words": F.size("_words").cast("long"),
@@ -116,7 +147,7 @@ def clean_lines(
         "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size("_own_lines")).cast("long"),
         "n_repeat_words": F.when(repeated, _covered(F.col("_runs"))).otherwise(F.lit(0).cast("long")),
-        "clean_text": F.array_join(F.filter("_own_lines", _good_line), "\n"),
+        "clean_text": _joined(F.filter("_own_lines", lambda x: _good_line(x["line"]))),
     }
     # A generator is a barrier for the optimizer: filters on the verdict use the measures made here
     # and do not work them out again.

@@ -182,3 +182,18 @@ def test_elias_fano_gives_all_values_back(values):
     code = EliasFano.encode(np.array(values, np.int64))
     assert code.decode().tolist() == values
     assert [code.select(k) for k in range(len(values))] == values
+
+
+def test_line_cleaning_keeps_paragraphs_and_drops_later_copies_of_lines(spark):
+    first, second, third = (f"The {x} stood by the old river for many years." for x in ("mill", "tower", "bridge"))
+    texts = [
+        f"{first}\n{second}\n\n{third}",
+        f"\n \n{first}\n \t\n\n{second}\n{first}\n\n{first}\n\n  {third}\n\n",
+        f"{first}\n\nHOME | NEWS | ABOUT\n\n{second}\n{third}",
+    ]
+    cleaned = {r.doc_id: (r.n_dup_lines, r.clean_text) for r in clean_lines(table(spark, texts)).collect()}
+    assert cleaned == {
+        0: (0, texts[0]),
+        1: (2, f"{first}\n\n{second}\n\n  {third}"),
+        2: (0, f"{first}\n\n{second}\n{third}"),
+    }
