@@ -161,9 +161,15 @@ def ingest_drop_report(
     )
 
 
-def _copies(df: DataFrame) -> DataFrame:
-    """Distinct whole rows with their multiplicity; NULLs compare equal."""
-    return df.groupBy(*[F.col(f"`{name}`") for name in df.columns]).agg(
+def _copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct whole rows of the keys that repeat, with their multiplicity; NULLs compare equal.
+
+    Only the keys are counted over the whole table. Whole rows are compared for repeated keys alone.
+    """
+    names = {name: f"__key{k}" for k, name in enumerate(keys)}
+    repeated = df.groupBy(*(F.col(name).alias(key) for name, key in names.items())).count().where("count > 1")
+    same = [F.col(name).eqNullSafe(F.col(key)) for name, key in names.items()]
+    return df.join(repeated, same, "left_semi").groupBy(*[F.col(f"`{name}`") for name in df.columns]).agg(
         F.count(F.lit(1)).alias("__copies")
     )
 
@@ -175,17 +181,16 @@ def ledger_key_conflicts(ledger: DataFrame) -> DataFrame:
     repeats; more means the copies disagree.
     """
     return (
-        _copies(ledger)
+        _copies(ledger, ["loan_id", "snapshot_date"])
         .groupBy("loan_id", "snapshot_date")
         .agg(F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("rows") > F.lit(1))
     )
 
 
 def customer_key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Customers with more than one row per table: rows, distinct whole rows, distinct snapshots."""
     frames = [
-        _copies(df)
+        _copies(df, ["Customer_ID"])
         .groupBy("Customer_ID")
         .agg(
             F.sum("__copies").alias("rows"),
@@ -195,7 +200,7 @@ def customer_key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(name).alias("table"), "Customer_ID", "rows", "distinct_rows", "snapshots")
         for name, df in tables.items()
     ]
-    return _union_all(frames).filter(F.col("rows") > F.lit(1))
+    return _union_all(frames)
 
 
 def quality_flag_summary(attributes: DataFrame) -> DataFrame:

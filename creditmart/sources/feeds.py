@@ -40,9 +40,13 @@ def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{name}`").cast("string").alias(name) for name in columns])
 
 
-def csv_scan(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a header CSV; columns are text unless ``infer`` asks for an inference pass."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True) -> DataFrame:
+    """Read a header CSV; columns are text unless ``infer`` asks for an inference pass.
+
+    Quoted fields may hold line breaks, so one task reads a whole file. Pass ``multi_line=False`` for
+    exports without any; then several tasks share a large file.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -58,9 +62,13 @@ def read_feed(
     path: str,
     columns: Sequence[str],
     fmt: str = "parquet",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """A raw feed with an all-text schema, columns picked by name in the given order."""
-    raw = csv_scan(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    """A raw feed with an all-text schema, columns picked by name in the given order.
+
+    ``multi_line`` says whether fields of a CSV feed may hold line breaks (see ``csv_scan``).
+    """
+    raw = csv_scan(spark, path, multi_line=multi_line) if fmt == "csv" else spark.read.format(fmt).load(path)
     return as_text(raw, columns)
 
 
@@ -69,13 +77,15 @@ def feed_path(source_dir: str, feed: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{feed}.{fmt}"
 
 
-def read_source(spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet") -> DataFrame:
+def read_source(
+    spark: SparkSession, source_dir: str, feed: str, fmt: str = "parquet", multi_line: bool = True
+) -> DataFrame:
     """One of the four known feeds from a source folder, as text in its known column order."""
-    return read_feed(spark, feed_path(source_dir, feed, fmt), FEED_COLUMNS[feed], fmt)
+    return read_feed(spark, feed_path(source_dir, feed, fmt), FEED_COLUMNS[feed], fmt, multi_line)
 
 
 def read_sources(
-    spark: SparkSession, source_dir: str, feeds: Sequence[str], fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, feeds: Sequence[str], fmt: str = "parquet", multi_line: bool = True
 ) -> dict[str, DataFrame]:
     """Several feeds from one source folder, keyed by feed name."""
-    return {feed: read_source(spark, source_dir, feed, fmt) for feed in feeds}
+    return {feed: read_source(spark, source_dir, feed, fmt, multi_line) for feed in feeds}
