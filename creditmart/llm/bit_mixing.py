@@ -21,6 +21,8 @@ CONTEXTS = sum(KINDS)
 CELLS = CONTEXTS * 256
 _STARTS = np.cumsum((0, *KINDS[:-1]))
 _STRETCH = 64
+#: Symbols worked on at a time, few enough for a processor's cache.
+_BLOCK = 1 << 13
 _RATE = 0.02
 _FIRST_WEIGHT = np.float32(0.3)
 
@@ -82,12 +84,15 @@ class BitMixer:
         """First and second derivatives of some counted texts' log-probability by the weights, for each depth."""
         odds = others.ravel()
         result = np.zeros((8, len(KINDS), 1 + len(KINDS)))
-        for depth in range(8):
-            node, bit = cls.node(symbols, depth)
-            offers = odds[contexts * 512 + (2 * node + bit)]
-            chance = 1 / (1 + np.exp(-_FIRST_WEIGHT * offers.sum(axis=0)))
-            result[depth, :, 0] = offers @ (bit.astype(np.float32) - chance)
-            result[depth, :, 1:] = (offers * (chance * (1 - chance))) @ offers.T
+        for at in range(0, len(symbols), _BLOCK):
+            rows, some = contexts[:, at : at + _BLOCK] * 512, symbols[at : at + _BLOCK]
+            for depth in range(8):
+                node, bit = cls.node(some, depth)
+                offers = np.take(odds, rows + (2 * node + bit))
+                chance = 1 / (1 + np.exp(-_FIRST_WEIGHT * offers.sum(axis=0)))
+                # Matrix products would wake idle threads, which costs more than these small sums.
+                result[depth, :, 0] += np.einsum("kn,n->k", offers, bit.astype(np.float32) - chance)
+                result[depth, :, 1:] += np.einsum("kn,jn->kj", offers * (chance * (1 - chance)), offers)
         return result
 
     @staticmethod
@@ -106,18 +111,20 @@ class BitMixer:
         number = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         heads = first[owner] + number * _STRETCH
         lengths = np.diff(np.append(heads, len(symbols)))
-        odds = self.odds.ravel()
+        odds, rows = self.odds.ravel(), contexts * 256
         for depth in range(8):
             node, bit = self.node(symbols, depth)
-            offers = odds[contexts * 256 + node]
-            sign = (2 * bit - 1).astype(np.float32)
+            offers = np.take(odds, rows + node)
             weights = self.weights[depth]
-            error = (bit - 1 / (1 + np.exp(-(weights @ offers)))).astype(np.float32)
-            pull = np.add.reduceat(error * offers, heads, axis=1) / _STRETCH
-            # Errors of earlier stretches of the same sequence only.
-            past = np.cumsum(pull, axis=1, dtype=np.float64) - pull
-            past -= past[:, np.flatnonzero(number == 0)][:, owner]
-            moved = np.clip(weights[:, None] + _RATE * past, -2, 4).astype(np.float32)
-            margin = np.einsum("kn,kn->n", np.repeat(moved, lengths, axis=1), offers)
-            result -= np.logaddexp(np.float32(0), -sign * margin)
+            margin = np.einsum("k,kn->n", weights, offers)
+            if len(owner) > len(sizes):
+                error = (bit - 1 / (1 + np.exp(-margin))).astype(np.float32)
+                pull = np.add.reduceat(error * offers, heads, axis=1) / _STRETCH
+                # Errors of earlier stretches of the same sequence only.
+                past = np.cumsum(pull, axis=1, dtype=np.float64) - pull
+                past -= past[:, np.flatnonzero(number == 0)][:, owner]
+                moved = np.clip(weights[:, None] + _RATE * past, -2, 4).astype(np.float32)
+                margin = np.einsum("kn,kn->n", np.repeat(moved, lengths, axis=1), offers)
+            wrong = (1 - 2 * bit).astype(np.float32) * margin
+            result -= np.maximum(wrong, 0) + np.log(1 + np.exp(-np.abs(wrong)))
         return result
