@@ -27,6 +27,16 @@ def share(flag: Column) -> Column:
     return F.sum(flag).cast("double") / F.count(F.lit(1)).cast("double")
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of a key together, in as many partitions as the session's shuffles have.
+
+    A loan seldom has two rows of a month. Summing up by loan and month before the shuffle then saves
+    nothing and holds a group for every row of an input split in memory. Partitions asked for by number
+    are not joined into larger ones afterwards, so each task holds a small share of the groups.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def rate_by_group(df: DataFrame, key: str, flag: str, name: str = "rate") -> DataFrame:
     """Mean of a 0/1 flag per non-NULL group key."""
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(share(F.col(flag)).alias(name))

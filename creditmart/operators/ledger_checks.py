@@ -12,9 +12,11 @@ from creditmart import schemas as S
 from creditmart.functions.calendar import month_keys
 from creditmart.functions.delinquency import threshold_flag
 from creditmart.functions.parsing import parse_date, parse_number
-from creditmart.operators.curves import matured_cohort_filter
+from creditmart.operators.curves import matured_cohort_filter, spread_by
 
 CENTS = DecimalType(30, 2)
+#: Parts that the loans of one customer are dealt into.
+CUSTOMER_PARTS = 32
 
 
 def ledger_reconciliation(landed: DataFrame) -> DataFrame:
@@ -127,24 +129,46 @@ def borrower_history(typed: DataFrame, dpd: int = S.DEFAULT_DPD) -> DataFrame:
     Returns one row per loan, customer and start date: ``prior_loans``, ``late_loans`` (those ever
     ``dpd`` days past due), ``worst_dpd`` and ``debt``, the newest balance of each prior loan added up.
 
-    A customer can have a third of all loans. Their loans start in a bounded number of months, so
-    each prior loan is summed up once per start month and never joined with single loans.
+    A loan's row tells its balance until the loan's next one. Rows of a customer with the same two dates
+    are added up before they meet the start dates, so a customer with a third of all loans brings few.
     """
     key = ["loan_id", "Customer_ID", "loan_start_date"]
-    loans = typed.select(*key).dropna().distinct()
+    loans = spread_by(typed.select(*key).dropna(), "loan_id").distinct()
     starts = loans.select("Customer_ID", "loan_start_date").distinct()
-    months = typed.where("snapshot_date is not null").groupBy("Customer_ID", "loan_id", "snapshot_date").agg(F.max("dpd").alias("dpd"), F.max("balance").alias("balance"))
-    prior = (
-        months.join(starts, "Customer_ID")
-        .where("snapshot_date < loan_start_date")
-        .groupBy("Customer_ID", "loan_start_date", "loan_id")
-        .agg(F.max("dpd").alias("dpd"), F.max(F.struct("snapshot_date", "balance")).alias("last"))
+    part = F.pmod(F.hash("loan_id"), F.lit(CUSTOMER_PARTS)).alias("_part")
+    rows = typed.where("snapshot_date is not null and Customer_ID is not null").select("Customer_ID", part, "loan_id", "snapshot_date", "dpd", "balance")
+    one = ["Customer_ID", "_part", "loan_id"]
+    months = spread_by(rows, "Customer_ID", "_part").groupBy(*one, "snapshot_date").agg(F.max("dpd").alias("dpd"), F.max("balance").alias("balance"))
+    loan = Window.partitionBy(*one).orderBy("snapshot_date")
+    late = F.count(F.when(F.col("dpd") >= dpd, 1)).over(loan.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = months.select(
+        *one,
+        "snapshot_date",
+        F.lead("snapshot_date").over(loan).alias("until"),
+        (F.row_number().over(loan) == 1).alias("first"),
+        ((late == 1) & (F.col("dpd") >= dpd)).alias("first_late"),
+        "dpd",
+        "balance",
+    )
+    known = F.col("loan_id").isNotNull()
+    steps = spans.groupBy("Customer_ID", "_part", "snapshot_date", "until").agg(
+        F.count(F.when(F.col("first") & known, 1)).alias("loans"),
+        F.count(F.when(F.col("first_late") & known, 1)).alias("late"),
+        F.max("dpd").alias("dpd"),
+        F.sum(F.col("balance").cast("double")).alias("balance"),
     )
-    history = prior.groupBy("Customer_ID", "loan_start_date").agg(
-        F.count("loan_id").alias("prior_loans"),
-        F.count(F.when((F.col("dpd") >= dpd) & F.col("loan_id").isNotNull(), 1)).alias("late_loans"),
-        F.max("dpd").alias("worst_dpd"),
-        F.sum(F.col("last.balance").cast("double")).alias("debt"),
+    newest = F.col("until").isNull() | (F.col("until") >= F.col("loan_start_date"))
+    history = (
+        spread_by(steps, "Customer_ID")
+        .join(starts, "Customer_ID")
+        .where("snapshot_date < loan_start_date")
+        .groupBy("Customer_ID", "loan_start_date")
+        .agg(
+            F.sum("loans").alias("prior_loans"),
+            F.sum("late").alias("late_loans"),
+            F.max("dpd").alias("worst_dpd"),
+            F.sum(F.when(newest, F.col("balance"))).alias("debt"),
+        )
     )
     zero = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
     return loans.join(history, ["Customer_ID", "loan_start_date"], "left").select(

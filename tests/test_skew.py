@@ -6,9 +6,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditmart import schemas as S
-from creditmart.operators import curves, profiling
+from creditmart.operators import curves, ledger_checks, profiling
 from creditmart.operators.silver import clean_loans
 
 
@@ -84,3 +85,32 @@ def test_exact_quantiles_hold_a_hot_value_and_split_ranges(spark):
         for column, counts in histograms.items():
             want = [brute_quantile(counts, f) for f in fractions]
             assert got[column] == [pytest.approx(w) for w in want], (ranges, column)
+
+
+def peak_groups(df) -> int:
+    """The most rows that one partition of a frame holds."""
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_history_of_a_customer_with_most_loans_is_spread(spark):
+    # Made-up ledger: 400 loans of one customer, two starts, balances that change from month to month.
+    rows = []
+    for loan in range(400):
+        start = "2023-01-01" if loan % 2 else "2023-03-01"
+        months = ("2023-01-01", "2023-02-01", "2023-03-01") if loan % 2 else ("2023-03-01", "2023-04-01")
+        for i, month in enumerate(months):
+            overdue = "100" if loan % 4 == 1 and i == 1 else "0"
+            rows.append((f"L{loan}", "C1", start, "12", str(i), "1200", "100", "100", overdue, str(1200 - 100 * i), month))
+    typed = clean_loans(spark.createDataFrame(rows, S.text_struct(S.LOAN_COLUMNS)))
+    history = ledger_checks.borrower_history(typed)
+    found = {(r.loan_start_date.isoformat(), r.prior_loans, r.late_loans, r.worst_dpd, r.debt) for r in history.collect()}
+    assert found == {("2023-01-01", 0, 0, None, 0.0), ("2023-03-01", 200, 100, 31, 200 * 1100.0)}
+    assert history.count() == 400
+
+    spread = curves.spread_by(typed.select("loan_id", "snapshot_date"), "loan_id")
+    assert spread.rdd.getNumPartitions() == 8
+    assert peak_groups(spread) < len(rows) / 4
+    # Loans meet start dates only after they were added up: no join has a row for each loan and start date.
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join Inner"):]
+    assert "loan_id" not in joined.splitlines()[1] and "Aggregate [Customer_ID" in joined
