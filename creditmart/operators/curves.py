@@ -2,7 +2,7 @@
 
 Rates count ledger rows, not loans: a repeated row weighs twice. They are neither cumulative nor
 weighted by balance. Each summary is one grouped aggregation with map-side partial aggregation, so
-a hot customer or month adds work to the scan, not to one reducer.
+a hot customer or month adds work to the scan, not to one reducer. Roll rates deal out loans first.
 """
 
 from __future__ import annotations
@@ -142,15 +142,16 @@ def delinquency_roll_rates(silver: DataFrame) -> DataFrame:
 
     No join is needed: every ledger row is sent once as the "from" side of its own month and
     once as the "to" side of the month before, and one grouped aggregation on (loan, month)
-    meets the two sides. Map-side partial aggregation collapses repeated rows and hot keys before
-    the shuffle, which carries only the loan key, a month, a side flag and the days past due.
+    meets the two sides. The rows of a loan are brought together before they are doubled, so the
+    shuffle carries only the loan key, a month and the days past due, once for each row.
     """
     rows = silver.filter(F.col("loan_id").isNotNull() & F.col("snapshot_date").isNotNull())
     def side(month: Column, is_from: bool) -> Column:
         return F.struct(month.alias("month"), F.lit(is_from).alias("is_from"), F.col("dpd"))
 
     both = F.array(side(F.col("snapshot_date"), True), side(F.add_months("snapshot_date", -1), False))
-    sides = rows.select("loan_id", F.explode(both).alias("side")).select(
+    by_loan = spread_by(rows.select("loan_id", "snapshot_date", "dpd"), "loan_id")
+    sides = by_loan.select("loan_id", F.explode(both).alias("side")).select(
         "loan_id", "side.month", "side.is_from", "side.dpd"
     )
     per_loan = (

@@ -114,3 +114,10 @@ def test_history_of_a_customer_with_most_loans_is_spread(spark):
     plan = history._jdf.queryExecution().optimizedPlan().toString()
     joined = plan[plan.index("Join Inner"):]
     assert "loan_id" not in joined.splitlines()[1] and "Aggregate [Customer_ID" in joined
+
+
+def test_roll_rates_deal_out_loans_before_they_group(spark):
+    typed = clean_loans(spark.createDataFrame(skewed_rows(), S.text_struct(S.LOAN_COLUMNS)))
+    plan = curves.delinquency_roll_rates(typed)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("Aggregate [loan_id"):]
+    assert grouped.index("RepartitionByExpression [loan_id") > grouped.index("Generate explode")
