@@ -19,7 +19,15 @@ from creditmart import schemas as S
 from creditmart.operators.features import row_indicators
 from creditmart.plans import layers
 from creditmart.sources.feeds import read_feed
-from creditmart.sources.storage import observed_months, path_exists, write_table
+from creditmart.sources.storage import (
+    OPEN_FILES,
+    OPEN_FILES_SETTING,
+    observed_months,
+    path_exists,
+    read_snapshots,
+    write_snapshots,
+    write_table,
+)
 from creditmart.streaming import jobs as streams
 
 JAN, FEB, MAR = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)
@@ -312,3 +320,16 @@ def test_categories_that_differ_in_case_or_spaces_keep_their_columns(spark, mart
     found = {r.Customer_ID: r.indicators for r in row_indicators(layers.build_fitted_feature_store(spark, mart)).collect()}
     named = [f"Occupation_{job}" for job in jobs[:4]]
     assert found == {f"C{k}": [*named[k : k + 1], "Credit_Mix_Good"] for k in range(len(jobs))}
+
+
+def test_more_months_than_open_files_are_all_written(spark, mart):
+    own = spark.newSession()
+    months = layers.months_between("2015-01-01", "2022-12-01")
+    rows = [ledger_row(f"L{i}", months[i % len(months)], 1) for i in range(300)]
+    path = mart.path("many")
+    write_snapshots(raw_ledger(own, rows).coalesce(1), path, rebalance=False)
+    assert own.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES) and len(months) > OPEN_FILES
+    assert contents(read_snapshots(own, path, layers.bronze_types(S.LOANS))) == contents(raw_ledger(own, rows))
+    own.conf.set(OPEN_FILES_SETTING, "5")
+    write_snapshots(raw_ledger(own, rows[:3]), path)
+    assert own.conf.get(OPEN_FILES_SETTING) == "5"
