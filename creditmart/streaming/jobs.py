@@ -30,7 +30,7 @@ from creditmart.operators.labels import label_loans
 from creditmart.operators.landing import snapshot_filter
 from creditmart.operators.silver import clean_loans
 from creditmart.sources.feeds import as_text
-from creditmart.sources.storage import LOAD, read_table, write_snapshots, write_table
+from creditmart.sources.storage import LOAD, keep_months_open, read_table, write_snapshots, write_table
 
 AVAILABLE_NOW = {"availableNow": True}
 SPELL_TYPES = {
@@ -68,6 +68,7 @@ def append_partitioned(
     trigger: Mapping[str, object] = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append a per-row stream to a month-partitioned Parquet table, exactly once."""
+    keep_months_open(df.sparkSession)
     return (
         df.writeStream.format("parquet")
         .outputMode("append")

@@ -124,3 +124,15 @@ def test_late_rows_correct_reported_spells(spark):
     assert arrive(("a", 4, 2), ("a", 2, 2)) == [("a", 2, 6, 3, 8), ("b", 4, 4, 1, None), ("c", 1, 1, 1, None)]
     worst = {r.loan_id: r.worst_dpd for r in streams.read_late_spells(spark, sink).collect()}
     assert worst == {"a": 92, "b": 60, "c": 153}
+
+
+def test_typed_stream_writes_months_without_sorting_its_rows(spark, arrivals):
+    raw, folder, parts = arrivals
+    work = tempfile.mkdtemp(prefix="creditmart-stream-")
+    drop_file(folder, parts[0], 0)
+    own = spark.newSession()
+    stream = streams.read_feed_stream(own, folder, S.LOAN_COLUMNS, PATTERN)
+    query = streams.start_typed_ledger(stream, MONTHS, f"{work}/silver", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= len(MONTHS)
+    assert own.read.parquet(f"{work}/silver").count() == clean_loans(streams.landed(spark.read.parquet(folder), MONTHS)).count()
