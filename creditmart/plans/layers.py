@@ -68,6 +68,8 @@ SILVER_TYPES: dict[str, Mapping[str, DataType]] = {
     S.ATTRIBUTES: S.SILVER_ATTRIBUTE_TYPES,
     S.FINANCIALS: S.SILVER_FINANCIAL_TYPES,
 }
+#: Ids to erase that are sent to every task: some tens of MB. More are joined by shuffles.
+FEW_IDS = 1_000_000
 CLEANERS = {
     S.LOANS: clean_loans,
     S.CLICKSTREAM: clean_clickstream,
@@ -393,21 +395,40 @@ def erase_customers(spark: SparkSession, mart: Mart, customers: DataFrame, ledge
     """
     folder = scratch_folder(spark, "erasure")
     who = F.trim("Customer_ID").alias("_who")
-    customers.select(who).where("_who is not null").distinct().write.parquet(f"{folder}/customers")
-    gone = spark.read.parquet(f"{folder}/customers").withColumn("_gone", F.lit(True))
-    ledger.select("loan_id", who).join(gone, "_who").select("loan_id").distinct().write.parquet(f"{folder}/loans")
-    loans = spark.read.parquet(f"{folder}/loans").withColumn("_lost", F.lit(True))
+    gone, few_gone = _stored_ids(customers.select(who).where("_who is not null"), f"{folder}/customers")
+    lost = ledger.select("loan_id", who).join(gone, "_who").select("loan_id")
+    for table in (BRONZE[S.LOANS], SILVER[S.LOANS], LABEL_STORE):  # only rows without a customer need their loan looked up
+        if path_exists(spark, mart.path(table)):
+            _read_any(spark, mart, table).where("Customer_ID is null").select("loan_id").distinct().write.mode("append").parquet(f"{folder}/unowned")
+    if path_exists(spark, f"{folder}/unowned"):
+        lost = lost.join(spark.read.parquet(f"{folder}/unowned"), "loan_id", "left_semi")
+    loans, few_lost = _stored_ids(lost, f"{folder}/loans")
+    gone, loans, in_place = gone.withColumn("_gone", F.lit(True)), loans.withColumn("_lost", F.lit(True)), few_gone and few_lost
     found = []
     for table in ALL_TABLES:
         erased, rows = 0, 0
         if path_exists(spark, mart.path(table)):
-            erased, rows = _erase(spark, mart, table, gone, loans, f"{folder}/{table}")
+            erased, rows = _erase(spark, mart, table, gone, loans, f"{folder}/{table}", in_place)
         found.append((table, erased, rows))
     return spark.createDataFrame(found, "table string, erased long, rows long")
 
 
-def _erase(spark: SparkSession, mart: Mart, table: str, gone: DataFrame, loans: DataFrame, scratch: str) -> tuple[int, int]:
-    """Rewrite the parts of one table that hold rows to erase; returns rows erased and remaining."""
+def _stored_ids(ids: DataFrame, path: str) -> tuple[DataFrame, bool]:
+    """Distinct ids, stored, and whether they are few enough to send to every task instead of dealing tables out by id."""
+    ids.distinct().write.parquet(path)
+    stored = ids.sparkSession.read.parquet(path)
+    few = stored.count() <= FEW_IDS
+    return (F.broadcast(stored) if few else stored), few
+
+
+def _erase(
+    spark: SparkSession, mart: Mart, table: str, gone: DataFrame, loans: DataFrame, scratch: str, in_place: bool
+) -> tuple[int, int]:
+    """Rewrite the parts of one table that hold rows to erase; returns rows erased and remaining.
+
+    Stored files hold a month each. With ``in_place`` the joins leave rows where they were read, and
+    they are written from there; otherwise they are gathered by month again.
+    """
     dated = {BRONZE[feed]: {**bronze_types(feed), LOAD: S.STRING} for feed in S.DATED_FEEDS}
     fmt = mart.bronze_format if table in BRONZE.values() else "parquet"
     stored = read_snapshots(spark, mart.path(table), dated[table], fmt=fmt) if table in dated else _read_any(spark, mart, table)
@@ -426,7 +447,7 @@ def _erase(spark: SparkSession, mart: Mart, table: str, gone: DataFrame, loans:
         kept = marked.where(~doomed).select(*columns)
         if partitions:
             months = sorted({name.split("/")[0] for name in changed})
-            write_snapshots(kept.where(F.col(S.SNAPSHOT).cast("string").isin(months)), mart.path(table), fmt, partitions)
+            write_snapshots(kept.where(F.col(S.SNAPSHOT).cast("string").isin(months)), mart.path(table), fmt, partitions, rebalance=not in_place)
             rest = S.struct_of({f.name: f.dataType for f in stored.schema if f.name not in partitions})
             clear_months(spark, mart.path(table), [name for name, empty in changed.items() if empty], rest, fmt)
         else:  # a table cannot be replaced while it is read

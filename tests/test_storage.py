@@ -333,3 +333,21 @@ def test_more_months_than_open_files_are_all_written(spark, mart):
     own.conf.set(OPEN_FILES_SETTING, "5")
     write_snapshots(raw_ledger(own, rows[:3]), path)
     assert own.conf.get(OPEN_FILES_SETTING) == "5"
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_erasure_rewrites_months_with_few_and_many_customers(spark, mart, monkeypatch, few):
+    # Made-up ledger: L1 has an owner in January only, L2 belongs to somebody else.
+    monkeypatch.setattr(layers, "FEW_IDS", few)
+    rebalanced = []
+    write = layers.write_snapshots
+    monkeypatch.setattr(layers, "write_snapshots", lambda *a, **b: rebalanced.append(b.get("rebalance", True)) or write(*a, **b))
+    ledger = raw_ledger(spark, [ledger_row(loan, month, 1) for loan in ("L1", "L2") for month in layers.months_between("2023-01-01", "2023-02-01")])
+    owner = F.expr("case when loan_id = 'L2' then 'C2' when snapshot_date = '2023-01-01' then ' C1 ' end")
+    ledger = ledger.withColumn("Customer_ID", owner)
+    layers.land_dated_feed(mart, S.LOANS, ledger, layers.months_between("2023-01-01", "2023-02-01"))
+    rebalanced.clear()
+    report = {r.table: (r.erased, r.rows) for r in layers.erase_customers(spark, mart, spark.createDataFrame([("C1",)], "Customer_ID string"), ledger).collect()}
+    assert report[layers.BRONZE[S.LOANS]] == (2, 2)
+    assert {r.loan_id for r in layers.read_bronze(spark, mart, S.LOANS).collect()} == {"L2"}
+    assert rebalanced == [few == 0]
